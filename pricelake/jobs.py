@@ -157,3 +157,104 @@ def upsert_snapshot_job(spark: SparkSession, d: str) -> DataFrame:
 def update_matched_latest(spark: SparkSession, d: str) -> DataFrame:
     """Stored snapshot with only last price and time refreshed for known products."""
     return update_matched(_prior(spark, d), marts.latest_display(_store(spark, d), _rules(spark, d)))
+
+
+def _pages(spark, d) -> DataFrame:
+    return read_table(spark, d, "captured_pages")
+
+
+def _shops(spark, d) -> DataFrame:
+    return read_table(spark, d, "shop_sites")
+
+
+def _watchlist(spark, d) -> DataFrame:
+    return read_table(spark, d, "watchlist")
+
+
+def tag_site(spark: SparkSession, d: str) -> DataFrame:
+    """Shop label of every captured page ('' for an unknown shop)."""
+    from pricelake.operators.classify import tag_site as tag
+
+    return tag(_pages(spark, d), _shops(spark, d), url="url").select("page_id", "site")
+
+
+def extract_class_text(spark: SparkSession, d: str) -> DataFrame:
+    """Text of the first element carrying the first shop's cents classes, on every page."""
+    from pricelake.operators.extract import extract_class_text as ect
+    from pricelake.operators.classify import load_rules
+
+    tokens = load_rules(_shops(spark, d), "site_id", ["cents_class"])[0][0]
+    return ect(_pages(spark, d), tokens)
+
+
+def extract_price_static(spark: SparkSession, d: str) -> DataFrame:
+    """Static Mercado Livre pages: whole part without dots, '.', cents or '00'."""
+    from pricelake.operators.extract import MERCADO_LIVRE, SPIDER, extract_price
+
+    return extract_price(_pages(spark, d), _shops(spark, d), MERCADO_LIVRE, SPIDER)
+
+
+def extract_price_rendered(spark: SparkSession, d: str) -> DataFrame:
+    """Rendered Mercado Livre pages: trimmed parts joined by a comma."""
+    from pricelake.operators.extract import BROWSER, MERCADO_LIVRE, extract_price
+
+    return extract_price(_pages(spark, d), _shops(spark, d), MERCADO_LIVRE, BROWSER)
+
+
+def extract_price_amazon(spark: SparkSession, d: str) -> DataFrame:
+    """Amazon pages: whole part with its dots, '.', the fraction."""
+    from pricelake.operators.extract import AMAZON, extract_price
+
+    return extract_price(_pages(spark, d), _shops(spark, d), AMAZON)
+
+
+def to_observations(spark: SparkSession, d: str) -> DataFrame:
+    """Raw observations of every priced page of a known shop."""
+    from pricelake.operators.extract import to_observations as obs
+
+    return obs(_pages(spark, d), _shops(spark, d))
+
+
+def collect_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Captured pages that give no observation, with the reason."""
+    from pricelake.operators.extract import collect_rejects as rej
+
+    return rej(_pages(spark, d), _shops(spark, d))
+
+
+def capture_stamp(spark: SparkSession, d: str) -> DataFrame:
+    """Observation date and time of day of every captured page."""
+    from pricelake.functions.times import capture_stamp as stamp
+
+    data, hora = stamp("fetched_at")
+    return _pages(spark, d).select("page_id", data.alias("data"), hora.alias("hora"))
+
+
+def scan_watched_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Captured pages of watched URLs."""
+    from pricelake.operators.extract import scan_watched_pages as scan
+
+    return scan(_pages(spark, d), _watchlist(spark, d)).select("page_id", "url", "collector", "fetched_at", "html")
+
+
+def collect_observations(spark: SparkSession, d: str) -> DataFrame:
+    """Observations of watched pages, ready for the lake."""
+    from pricelake.operators.extract import collect_observations as collect
+
+    return collect(_pages(spark, d), _watchlist(spark, d), _shops(spark, d))
+
+
+def watchlist_unpriced(spark: SparkSession, d: str) -> DataFrame:
+    """Watched URLs that no captured page priced."""
+    from pricelake.operators.extract import watchlist_unpriced as gaps
+
+    return gaps(_pages(spark, d), _watchlist(spark, d), _shops(spark, d))
+
+
+def assign_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Ids after the store's largest for every lake line, in line order."""
+    from pricelake.operators.ids import assign_ids as ids
+    from pricelake.operators.merge import max_id
+
+    lines = read_table(spark, d, "lake_lines").select("line_id")
+    return ids(lines, "line_id", start=max_id(_store(spark, d))).select("line_id", "id")
