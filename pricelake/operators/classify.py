@@ -23,9 +23,10 @@ def _col(c) -> Column:
 
 
 def load_rules(rules, order: str, fields: Sequence[str]) -> list[tuple]:
-    """Rules as a list of tuples sorted by ``order``.
+    """Rules as a list of ``fields`` tuples sorted by ``order``.
 
-    ``rules`` may already be a list of tuples/dicts, or a small DataFrame.
+    ``rules`` is a small DataFrame, or a list of dicts, or of tuples laid
+    out as (order, *fields).
     """
     if isinstance(rules, DataFrame):
         n = rules.count()
@@ -33,10 +34,13 @@ def load_rules(rules, order: str, fields: Sequence[str]) -> list[tuple]:
             raise ValueError(f"rule table has {n} rows; more than {MAX_RULES} is not configuration")
         rows = rules.select(order, *fields).orderBy(order).collect()
         return [tuple(r[f] for f in fields) for r in rows]
-    out = []
+    keyed = []
     for r in rules:
-        out.append(tuple(r[f] for f in fields) if isinstance(r, dict) else tuple(r))
-    return out
+        if isinstance(r, dict):
+            keyed.append((r[order], tuple(r[f] for f in fields)))
+        else:
+            keyed.append((r[0], tuple(r[1:1 + len(fields)])))
+    return [t for _, t in sorted(keyed, key=lambda kv: kv[0])]
 
 
 def first_match(text, pairs: Iterable[tuple[str, str]], default) -> Column:

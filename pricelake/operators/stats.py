@@ -125,10 +125,11 @@ def running_totals(rows: DataFrame, key="link", order="id", value: str = "cents"
         F.max(v).over(upto).alias("_rh"),
     )
     out = within.join(prefix, [*keys, "_chunk"], "left")
+    n = (F.coalesce("_pn", F.lit(0)) + F.col("_rn")).cast("long")
     return out.select(
         *[c for c in rows.columns],
-        (F.coalesce("_pn", F.lit(0)) + F.col("_rn")).cast("long").alias("n"),
-        (F.coalesce("_ps", F.lit(0)) + F.coalesce("_rs", F.lit(0))).cast("long").alias("sum_cents"),
+        n.alias("n"),
+        F.when(n > 0, F.coalesce("_ps", F.lit(0)) + F.coalesce("_rs", F.lit(0))).cast("long").alias("sum_cents"),
         F.least("_pl", "_rl").alias("min_cents"),
         F.greatest("_ph", "_rh").alias("max_cents"),
     )

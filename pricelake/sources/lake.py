@@ -70,14 +70,28 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     provides; the lines themselves are never shuffled.
     """
     base = relative_to if relative_to is not None else path.rstrip("/").rsplit("/", 1)[0]
-    prefix = fs.qualify(spark, base).rstrip("/") + "/"
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_mid"),
-        F.col("value").alias("text"),
+    return number_lines(
+        spark,
+        raw.select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.col("value").alias("text"),
+        ),
+        base,
     )
+
+
+def number_lines(spark: SparkSession, raw: DataFrame, base: str) -> DataFrame:
+    """Number the lines of a text scan (_file, _start, text) within each file.
+
+    Within one file split, rows keep their order and their ids from
+    ``monotonically_increasing_id`` are consecutive, so a line's number is
+    its id minus the split's first id, plus the lines of the file's
+    earlier splits (from a per-split aggregate, one row per split).
+    """
+    prefix = fs.qualify(spark, base).rstrip("/") + "/"
+    lines = raw.select("_file", "_start", F.monotonically_increasing_id().alias("_mid"), "text")
     splits = lines.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
