@@ -1,7 +1,9 @@
 """Gap-free, increasing ids in a global order without a single-task window.
 
-The rows are range-partitioned and sorted by the order columns, then
-checkpointed so positions are fixed even if a task is retried. Each
+The input is checkpointed first, so the range sort samples and shuffles
+stored rows instead of computing its input twice, and a retried task
+sees the same rows. The rows are then range-partitioned and sorted by the
+order columns (a total order, so positions are deterministic); each
 partition's row count gives its offset (a table with one row per
 partition), and a row's id is start + offset + its position.
 """
@@ -19,7 +21,8 @@ def assign_ids(df: DataFrame, order, start: int = 0, out: str = "id") -> DataFra
     spark = df.sparkSession
     checkpoint_root(spark)
     cols = [order] if isinstance(order, str) else list(order)
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    fixed = df.checkpoint(eager=True)
+    ranged = fixed.repartitionByRange(*cols).sortWithinPartitions(*cols)
     pos = ranged.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
     counts = pos.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,7 +21,7 @@ from pricelake.plans import marts
 from pricelake.operators.stats import mart_rejects
 from pricelake.schemas import HISTORY, LINK_STATE, SNAPSHOT, STORE
 from pricelake.sources import store as tables
-from pricelake.sources.lake import append_lake, read_lake, read_lines
+from pricelake.sources.lake import append_lake, parse_lines, read_lines
 
 STORE_TABLE, SNAPSHOT_TABLE, HISTORY_TABLE = "produtos", "warehouse", "segundo_warehouse"
 STATE_TABLE = "history_state"
@@ -57,12 +57,14 @@ def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, reject
     ``rejects_root`` when given. Rerunning on the same lake adds nothing.
     """
     stored = read_store(spark, store_root)
-    lake_rows = read_lake(spark, lake)
+    # The lake's lines are read and numbered once for the load and its quarantine.
+    lines = read_lines(spark, lake).persist()
+    lake_rows = parse_lines(lines)
     new = load_plan.load_observations(lake_rows, stored, header=header)
     if rejects_root is not None:
-        lines = read_lines(spark, lake)
         tables.append(load_plan.lake_rejects(lake_rows, lines, header=header), rejects_root)
     batch = tables.append(new, store_root)
+    lines.unpersist()
     return spark.read.schema(STORE).parquet(batch)
 
 

@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A lake batch is a folder of a few objects; list up to this many
+    # folders on the driver instead of launching a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
