@@ -40,17 +40,40 @@ def _per_site(site: Column, shops: list[tuple], html: Column, which: int) -> Col
     return out if out is not None else F.lit(None).cast("string")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Regular expressions over whole pages are CPU-bound; a page table of a
+    few large row groups would otherwise be parsed by a few tasks. On
+    large inputs the scan already has more splits than cores and this
+    changes nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def page_parts(pages: DataFrame, shops) -> DataFrame:
     """Pages with ``site`` ('' when unknown) and the raw ``whole`` and ``cents`` element texts."""
     rows = _shops(shops)
     site = first_match(F.col("url"), [(r[1], r[0]) for r in rows], "")
-    tagged = pages.withColumn("site", site).withColumn("_clean", strip_non_content(F.col("html")))
+    tagged = spread(pages).withColumn("site", site).withColumn("_clean", strip_non_content(F.col("html")))
     s, h = F.col("site"), F.col("_clean")
     return tagged.withColumn("whole", _per_site(s, rows, h, 2)).withColumn("cents", _per_site(s, rows, h, 3)).drop(
         "_clean"
     )
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, without a filter.
+
+    A filter on an extracted value is pushed below the projections that
+    compute it, which repeats every page regex (and moves the work before
+    any repartition). A generator that yields zero or one row per input
+    row is not rewritten that way, so each page is parsed once.
+    """
+    return df.select(F.explode(F.when(cond, F.array(F.struct(*df.columns)))).alias("_r")).select("_r.*")
+
+
 def _trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -88,12 +111,16 @@ def raw_price(site: Column, collector: Column, whole: Column, cents: Column) ->
 
 def extract_price(pages: DataFrame, shops, site: str, collector: str | None = None) -> DataFrame:
     """(page_id, price) of the pages of one shop (and collector), in that shop's spelling."""
-    p = page_parts(pages, shops).where(F.col("site") == site)
+    p = page_parts(pages.where(F.col("url").contains(_host(shops, site))), shops).where(F.col("site") == site)
     if collector is not None:
         p = p.where(F.col("collector") == collector)
     return p.select("page_id", raw_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents")).alias("price"))
 
 
+def _host(shops, site: str) -> str:
+    return next((r[1] for r in _shops(shops) if r[0] == site), "")
+
+
 def extract_class_text(pages: DataFrame, tokens) -> DataFrame:
     """(page_id, text): text of the first element carrying all class tokens; null if none."""
     return pages.select("page_id", class_text(F.col("html"), tokens).alias("text"))
@@ -104,9 +131,10 @@ def to_observations(pages: DataFrame, shops) -> DataFrame:
     p = page_parts(pages, shops)
     data, hora = capture_stamp("fetched_at")
     price = raw_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents"))
-    return p.select(
+    out = p.select(
         "page_id", "site", F.col("url").alias("link"), data.alias("data"), hora.alias("hora"), price.alias("valor")
-    ).where(F.col("valor").isNotNull() & (F.col("site") != ""))
+    )
+    return keep_rows(out, F.col("valor").isNotNull() & (F.col("site") != ""))
 
 
 def collect_rejects(pages: DataFrame, shops) -> DataFrame:
@@ -114,7 +142,8 @@ def collect_rejects(pages: DataFrame, shops) -> DataFrame:
     p = page_parts(pages, shops)
     price = raw_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents"))
     reason = F.when(F.col("site") == "", F.lit("unknown_site")).when(price.isNull(), F.lit("no_price"))
-    return p.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    out = p.select("page_id", reason.alias("reason"))
+    return keep_rows(out, F.col("reason").isNotNull())
 
 
 def watched_url(url) -> Column:
@@ -151,9 +180,10 @@ def collect_observations(pages: DataFrame, watchlist: DataFrame, shops) -> DataF
     p = page_parts(scan_watched_pages(pages, watchlist), shops)
     data, hora = capture_stamp("fetched_at")
     valor = collected_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents"))
-    return p.select(
+    out = p.select(
         "page_id", "site", F.col("url").alias("link"), data.alias("data"), hora.alias("hora"), valor.alias("valor")
-    ).where((F.col("site") != "") & F.col("valor").isNotNull())
+    )
+    return keep_rows(out, (F.col("site") != "") & F.col("valor").isNotNull())
 
 
 def watched_rejects(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:
@@ -161,7 +191,8 @@ def watched_rejects(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:
     p = page_parts(scan_watched_pages(pages, watchlist), shops)
     valor = collected_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents"))
     reason = F.when(F.col("site") == "", F.lit("unknown_site")).when(valor.isNull(), F.lit("no_price"))
-    return p.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    out = p.select("page_id", reason.alias("reason"))
+    return keep_rows(out, F.col("reason").isNotNull())
 
 
 def watchlist_unpriced(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:

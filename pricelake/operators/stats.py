@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import avg_half_up, cents_to_double, price_cents, round_money
+from pricelake.functions.prices import avg_half_up, cents_to_double, is_plain_price, price_cents, round_money
 from pricelake.functions.times import valid_time
 
 # Width of the id ranges that split one link's history across tasks.
@@ -33,8 +33,14 @@ def with_cents(store: DataFrame, valor: str = "valor") -> DataFrame:
 
 
 def valid_observations(store: DataFrame) -> DataFrame:
-    """Rows the marts can use: a plain price and date/time of three parts each."""
-    return with_cents(store).where(F.col("cents").isNotNull() & valid_time("data", "hora"))
+    """Rows the marts can use: a plain price and date/time of three parts each.
+
+    The regex test runs in the filter and the cents are computed once after
+    it (a price too long for 18 digits has no cents and is dropped too).
+    """
+    valid = store.where(is_plain_price("valor") & valid_time("data", "hora"))
+    cents = (F.trim(F.col("valor")).try_cast("decimal(20,2)") * F.lit(100)).try_cast("bigint")
+    return valid.withColumn("cents", cents).where(F.col("cents").isNotNull())
 
 
 def mart_rejects(store: DataFrame) -> DataFrame:

@@ -44,8 +44,10 @@ def parse_lines(lines: DataFrame, keep_text: bool = False, keep_empty: bool = Fa
     ``keep_empty`` (they then have null fields, malformed false).
     """
     src = lines if keep_empty else lines.where(F.col("text") != "")
+    # Parsed through a one-element generator: later filters on the fields
+    # are then not pushed into (and repeated inside) the parser call.
     parsed = src.select(
-        "object", "line_no", "text", F.from_csv(F.col("text"), _CSV_SCHEMA, _CSV_READ).alias("_r")
+        "object", "line_no", "text", F.explode(F.array(F.from_csv(F.col("text"), _CSV_SCHEMA, _CSV_READ))).alias("_r")
     )
     bad = F.col("_r._corrupt").isNotNull() & (F.col("text") != "")
     ok = ~bad & (F.col("text") != "")
