@@ -228,3 +228,127 @@ SELECT p.id, p.produto,
        p.min_valor, p.avg_valor, p.max_valor
 FROM mart_snapshot_prev p LEFT JOIN last USING (produto)
 """
+
+
+TAG_SITE_SQL = """
+SELECT p.page_id, coalesce(arg_min(s.site, s.site_id), '') AS site
+FROM captured_pages p LEFT JOIN shop_sites s ON contains(p.url, s.host_pattern)
+GROUP BY p.page_id
+"""
+
+CAPTURE_STAMP_SQL = """
+SELECT page_id, strftime(fetched_at, '%Y-%m-%d') AS data, strftime(fetched_at, '%H:%M:%S') AS hora
+FROM captured_pages
+"""
+
+SCAN_WATCHED_PAGES_SQL = """
+SELECT page_id, url, collector, fetched_at, html FROM captured_pages
+WHERE split_part(url, '#', 1) IN (SELECT split_part(trim(url, ' '), '#', 1) FROM watchlist)
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT line_id, CAST((SELECT max(id) FROM price_obs) + row_number() OVER (ORDER BY line_id) AS BIGINT) AS id
+FROM lake_lines
+"""
+
+# Every start tag of the cleaned page with the text that follows it; an
+# element qualifies when its class attribute's tokens include all wanted ones.
+_CLEAN = (
+    r"regexp_replace(html, '(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
+    r"|<style\b[^>]*>.*?(?:</style\s*>|$)', '', 'g')"
+)
+_TAG = r"'<[A-Za-z][A-Za-z0-9]*((?:\s[^>]*)?)>([^<]*)'"
+_CLASS = r"""'\sclass\s*=\s*(?:"([^"]*)"|''([^'']*)'')'"""
+
+
+def _first_text(tokens: str) -> str:
+    cls = f"(regexp_extract(a, {_CLASS}, 1) || regexp_extract(a, {_CLASS}, 2))"
+    test = (f"regexp_matches(a, {_CLASS}) AND "
+            f"list_has_all(string_split_regex({cls}, '\\s+'), string_split({tokens}, ' '))")
+    idx = f"list_position(list_transform(attrs, lambda a: {test}), true)"
+    return f"CASE WHEN {idx} > 0 THEN texts[{idx}] END"
+
+
+_PAGES = f"""
+WITH shop AS (
+  SELECT p.page_id, min(s.site_id) AS site_id
+  FROM captured_pages p JOIN shop_sites s ON contains(p.url, s.host_pattern) GROUP BY p.page_id
+),
+tagged AS (
+  SELECT p.page_id, p.url, p.collector, p.fetched_at, coalesce(s.site, '') AS site,
+         s.whole_class, s.cents_class,
+         regexp_extract_all({_CLEAN.replace('html', 'p.html')}, {_TAG}, 1) AS attrs,
+         regexp_extract_all({_CLEAN.replace('html', 'p.html')}, {_TAG}, 2) AS texts
+  FROM captured_pages p LEFT JOIN shop USING (page_id) LEFT JOIN shop_sites s USING (site_id)
+),
+parts AS (
+  SELECT page_id, url, collector, fetched_at, site,
+         {_first_text('whole_class')} AS whole, {_first_text('cents_class')} AS cents
+  FROM tagged
+),
+priced AS (
+  SELECT *,
+         CASE WHEN site = 'Mercado Livre' AND collector = 'spider' AND whole IS NOT NULL
+                THEN replace(whole, '.', '') || '.' || coalesce(cents, '00')
+              WHEN site = 'Mercado Livre' AND collector = 'browser' AND whole IS NOT NULL AND cents IS NOT NULL
+                THEN replace(regexp_replace(whole, '^\\s+|\\s+$', '', 'g'), '.', '') || ','
+                     || regexp_replace(cents, '^\\s+|\\s+$', '', 'g')
+              WHEN site = 'Amazon' AND whole IS NOT NULL AND cents IS NOT NULL THEN whole || '.' || cents
+         END AS raw_price,
+         CASE WHEN whole IS NOT NULL AND (cents IS NOT NULL OR (site = 'Mercado Livre' AND collector = 'spider'))
+              THEN replace(regexp_replace(whole, '^\\s+|\\s+$', '', 'g'), '.', '') || '.'
+                   || coalesce(regexp_replace(cents, '^\\s+|\\s+$', '', 'g'), '00')
+         END AS plain_price
+  FROM parts
+)
+"""
+
+EXTRACT_CLASS_TEXT_SQL = f"""
+WITH t AS (
+  SELECT page_id,
+         regexp_extract_all({_CLEAN}, {_TAG}, 1) AS attrs, regexp_extract_all({_CLEAN}, {_TAG}, 2) AS texts,
+         (SELECT cents_class FROM shop_sites ORDER BY site_id LIMIT 1) AS tokens
+  FROM captured_pages
+)
+SELECT page_id, {_first_text('tokens')} AS text FROM t
+"""
+
+
+def _price_sql(cond: str) -> str:
+    return _PAGES + f"SELECT page_id, raw_price AS price FROM priced WHERE {cond}"
+
+
+EXTRACT_PRICE_STATIC_SQL = _price_sql("site = 'Mercado Livre' AND collector = 'spider'")
+EXTRACT_PRICE_RENDERED_SQL = _price_sql("site = 'Mercado Livre' AND collector = 'browser'")
+EXTRACT_PRICE_AMAZON_SQL = _price_sql("site = 'Amazon'")
+
+TO_OBSERVATIONS_SQL = _PAGES + """
+SELECT page_id, site, url AS link, strftime(fetched_at, '%Y-%m-%d') AS data,
+       strftime(fetched_at, '%H:%M:%S') AS hora, raw_price AS valor
+FROM priced WHERE site <> '' AND raw_price IS NOT NULL
+"""
+
+COLLECT_REJECTS_SQL = _PAGES + """
+SELECT page_id, CASE WHEN site = '' THEN 'unknown_site' ELSE 'no_price' END AS reason
+FROM priced WHERE site = '' OR raw_price IS NULL
+"""
+
+_WATCHED = "split_part(url, '#', 1) IN (SELECT split_part(trim(url, ' '), '#', 1) FROM watchlist)"
+
+COLLECT_OBSERVATIONS_SQL = _PAGES + f"""
+SELECT page_id, site, url AS link, strftime(fetched_at, '%Y-%m-%d') AS data,
+       strftime(fetched_at, '%H:%M:%S') AS hora, plain_price AS valor
+FROM priced WHERE site <> '' AND plain_price IS NOT NULL AND {_WATCHED}
+"""
+
+WATCHLIST_UNPRICED_SQL = _PAGES + f""",
+watched AS (SELECT DISTINCT split_part(trim(url, ' '), '#', 1) AS url FROM watchlist),
+priced_urls AS (
+  SELECT DISTINCT split_part(url, '#', 1) AS url FROM priced
+  WHERE site <> '' AND plain_price IS NOT NULL AND {_WATCHED}
+),
+counts AS (SELECT split_part(url, '#', 1) AS url, count(*) AS pages FROM captured_pages GROUP BY 1)
+SELECT w.url, CAST(coalesce(c.pages, 0) AS BIGINT) AS pages
+FROM watched w LEFT JOIN counts c USING (url)
+WHERE w.url NOT IN (SELECT url FROM priced_urls)
+"""

@@ -28,12 +28,26 @@ PAIRS = [
     (jobs.price_snapshot_float, jobs_sql.PRICE_SNAPSHOT_FLOAT_SQL),
     (jobs.upsert_snapshot_job, jobs_sql.PRICE_SNAPSHOT_SQL),
     (jobs.update_matched_latest, jobs_sql.UPDATE_MATCHED_LATEST_SQL),
+    (jobs.tag_site, jobs_sql.TAG_SITE_SQL),
+    (jobs.capture_stamp, jobs_sql.CAPTURE_STAMP_SQL),
+    (jobs.scan_watched_pages, jobs_sql.SCAN_WATCHED_PAGES_SQL),
+    (jobs.assign_ids, jobs_sql.ASSIGN_IDS_SQL),
+    (jobs.extract_class_text, jobs_sql.EXTRACT_CLASS_TEXT_SQL),
+    (jobs.extract_price_static, jobs_sql.EXTRACT_PRICE_STATIC_SQL),
+    (jobs.extract_price_rendered, jobs_sql.EXTRACT_PRICE_RENDERED_SQL),
+    (jobs.extract_price_amazon, jobs_sql.EXTRACT_PRICE_AMAZON_SQL),
+    (jobs.to_observations, jobs_sql.TO_OBSERVATIONS_SQL),
+    (jobs.collect_rejects, jobs_sql.COLLECT_REJECTS_SQL),
+    (jobs.collect_observations, jobs_sql.COLLECT_OBSERVATIONS_SQL),
+    (jobs.watchlist_unpriced, jobs_sql.WATCHLIST_UNPRICED_SQL),
 ]
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_sql(spark, sf01, job, sql):
-    df = job(spark, sf01)
-    cols, rows = duck(sf01, sql)
+def test_job_matches_sql(spark, data_dir, which, job, sql):
+    d = f"{data_dir}/{which}"
+    df = job(spark, d)
+    cols, rows = duck(d, sql)
     assert df.columns == cols
     assert bag(df.collect()) == bag(rows)
