@@ -119,7 +119,7 @@ def latest_per_product(spark: SparkSession, d: str) -> DataFrame:
 
 
 def round_money(spark: SparkSession, d: str) -> DataFrame:
-    """Per link: the reference float average and the exact half-up average."""
+    """Per link: the legacy float average and the exact half-up average."""
     return marts.float_vs_exact_avg(_store(spark, d))
 
 
@@ -129,7 +129,7 @@ def price_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_history_float(spark: SparkSession, d: str) -> DataFrame:
-    """History mart with the reference's float running average."""
+    """History mart with the legacy float running average."""
     return marts.price_history(_store(spark, d), _rules(spark, d), rounding=marts.FLOAT)
 
 
@@ -144,7 +144,7 @@ def price_snapshot_by_time(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_snapshot_float(spark: SparkSession, d: str) -> DataFrame:
-    """Snapshot mart with the reference's float average."""
+    """Snapshot mart with the legacy float average."""
     return marts.price_snapshot(_store(spark, d), _rules(spark, d), _prior(spark, d), rounding=marts.FLOAT)
 
 
@@ -258,3 +258,13 @@ def assign_ids(spark: SparkSession, d: str) -> DataFrame:
 
     lines = read_table(spark, d, "lake_lines").select("line_id")
     return ids(lines, "line_id", start=max_id(_store(spark, d))).select("line_id", "id")
+
+
+def product_daily_range(spark: SparkSession, d: str) -> DataFrame:
+    """Per product and date: count, lowest, highest and last valid price."""
+    return marts.product_daily_range(_store(spark, d), _rules(spark, d))
+
+
+def price_drops(spark: SparkSession, d: str) -> DataFrame:
+    """Observations at least 10% below the average of their link's earlier prices."""
+    return marts.price_drops(_store(spark, d), drop_percent=10)

@@ -352,3 +352,20 @@ SELECT w.url, CAST(coalesce(c.pages, 0) AS BIGINT) AS pages
 FROM watched w LEFT JOIN counts c USING (url)
 WHERE w.url NOT IN (SELECT url FROM priced_urls)
 """
+
+PRODUCT_DAILY_RANGE_SQL = _VALID + f"""
+SELECT produto, data, count(*) AS n, {_MONEY.format(c='min(cents)')} AS min_valor,
+       {_MONEY.format(c='max(cents)')} AS max_valor, {_MONEY.format(c='arg_max(cents, id)')} AS last_valor
+FROM vc GROUP BY produto, data
+"""
+
+PRICE_DROPS_SQL = _VALID + f""",
+r AS (
+  SELECT id, link, cents,
+         count(*) OVER w AS pn, sum(cents) OVER w AS ps
+  FROM v WINDOW w AS (PARTITION BY link ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT id, link, {_MONEY.format(c='cents')} AS price, {_AVG.format(s='ps', n='pn')} AS avg_before,
+       pn AS n_before
+FROM r WHERE pn > 0 AND cents * pn * 100 <= ps * 90
+"""

@@ -11,7 +11,7 @@ associative and can be split freely across tasks:
   per-chunk table. A link holding a third of all rows is therefore spread
   over many tasks instead of one.
 
-The float running average (the reference rounding mode) is a sequential
+The float running average (the legacy rounding mode) is a sequential
 sum in id order and cannot be split; see ``running_float_avg``.
 """
 
@@ -222,7 +222,7 @@ def latest_per_product(classified: DataFrame, by_time: bool = False) -> DataFram
 
 
 def running_float_avg(valid: DataFrame, key: str = "link") -> DataFrame:
-    """Reference float average per row: doubles summed one by one in id order.
+    """Legacy float average per row: doubles summed one by one in id order.
 
     Adds ``float_avg``: round_money(sequential double sum / count). A float
     sum is not associative, so each key's rows pass through one window

@@ -49,7 +49,7 @@ def price_history(store: DataFrame, rules, rounding: str = EXACT,
     """History mart over a whole store.
 
     ``rounding='exact'`` averages integer cents, half up; ``'float'`` is
-    the reference's sequential double average rounded like Python's round.
+    the legacy sequential double average rounded like Python's round.
     """
     valid = classify_product(valid_observations(store), rules).select(
         "id", "link", "produto", "data", "hora", "cents"
@@ -171,7 +171,7 @@ def latest_display(store: DataFrame, rules) -> DataFrame:
 
 
 def float_vs_exact_avg(store: DataFrame) -> DataFrame:
-    """Per link: the reference float average next to the exact half-up average."""
+    """Per link: the legacy float average next to the exact half-up average."""
     valid = valid_observations(store).select("id", "link", "cents")
     w = Window.partitionBy("link").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = cents_to_double(F.col("cents"))
@@ -181,3 +181,44 @@ def float_vs_exact_avg(store: DataFrame) -> DataFrame:
     last = seq.groupBy("link").agg(F.max_by("_avg", "id").alias("_avg"))
     exact = link_totals(valid).select("link", avg_half_up(F.col("sum_cents"), F.col("n")).alias("avg_exact"))
     return last.join(exact, "link").select("link", round_money(F.col("_avg")).alias("avg_valor"), "avg_exact")
+
+
+def product_daily_range(store: DataFrame, rules) -> DataFrame:
+    """Per product and date: observations, lowest, highest and last (by id) valid price of the day.
+
+    A group-by with partial aggregation, so a product with most of the rows
+    is pre-aggregated in every task.
+    """
+    valid = classify_product(valid_observations(store), rules)
+    agg = valid.groupBy("produto", "data").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("cents").alias("lo"),
+        F.max("cents").alias("hi"),
+        F.max_by("cents", "id").alias("last"),
+    )
+    return agg.select(
+        "produto", "data", "n",
+        cents_to_double(F.col("lo")).alias("min_valor"),
+        cents_to_double(F.col("hi")).alias("max_valor"),
+        cents_to_double(F.col("last")).alias("last_valor"),
+    )
+
+
+def price_drops(store: DataFrame, drop_percent: int = 10, chunk_ids: int = DEFAULT_CHUNK_IDS) -> DataFrame:
+    """Observations priced at least ``drop_percent``% below the average of their link's earlier prices.
+
+    The test is exact on integer cents: price * n * 100 <= sum * (100 - p),
+    with n and sum over the link's valid rows of lower id. Uses the same
+    chunked running scan as the history, so a hot link is split.
+    """
+    valid = valid_observations(store).select("id", "link", "cents")
+    t = running_totals(valid, chunk_ids=chunk_ids)
+    prev_n = F.col("n") - 1
+    prev_sum = F.col("sum_cents") - F.col("cents")
+    cond = (prev_n > 0) & (F.col("cents") * prev_n * 100 <= prev_sum * (100 - drop_percent))
+    return t.where(cond).select(
+        "id", "link",
+        cents_to_double(F.col("cents")).alias("price"),
+        avg_half_up(prev_sum, prev_n).alias("avg_before"),
+        prev_n.alias("n_before"),
+    )

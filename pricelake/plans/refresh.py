@@ -5,7 +5,7 @@ A catalog folder holds the tracker's tables side by side::
 
     <catalog>/produtos            observation store (append-only batches)
     <catalog>/warehouse           snapshot mart (one version per run)
-    <catalog>/segundo_warehouse   history mart (replaced, or appended in reference mode)
+    <catalog>/segundo_warehouse   history mart (replaced, or appended in legacy mode)
     <catalog>/history_state       per-link running totals behind the history
     <catalog>/rejects/...         quarantines of refused lines, pages and rows
 """
@@ -74,7 +74,7 @@ def rebuild_history(spark: SparkSession, store_root: str, rules, history_root: s
     """Build the history mart from the whole store.
 
     ``mode='replace'`` writes a new version (the default); ``'append'``
-    adds every row again, as the reference job did on each run. With
+    adds every row again, as the legacy job did on each run. With
     ``state_root`` the per-link totals are saved for ``extend_history``.
     """
     store = read_store(spark, store_root)

@@ -1,6 +1,6 @@
 """Structured Streaming drivers for the load and both marts.
 
-The reference behaviour accepts any late row, so no watermark is used:
+The tracker accepts any late row, so no watermark is used:
 state lives in the stored tables (store, link totals, product state,
 marts), and each micro-batch runs the batch operators in ``foreachBatch``.
 Every batch commit is replay-safe: a batch re-run after a failure skips

@@ -40,6 +40,8 @@ PAIRS = [
     (jobs.collect_rejects, jobs_sql.COLLECT_REJECTS_SQL),
     (jobs.collect_observations, jobs_sql.COLLECT_OBSERVATIONS_SQL),
     (jobs.watchlist_unpriced, jobs_sql.WATCHLIST_UNPRICED_SQL),
+    (jobs.product_daily_range, jobs_sql.PRODUCT_DAILY_RANGE_SQL),
+    (jobs.price_drops, jobs_sql.PRICE_DROPS_SQL),
 ]
 
 
