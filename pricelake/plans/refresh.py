@@ -60,7 +60,8 @@ def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, reject
     # The lake's lines are read and numbered once for the load and its quarantine.
     lines = read_lines(spark, lake).persist()
     lake_rows = parse_lines(lines)
-    new = load_plan.load_observations(lake_rows, stored, header=header)
+    start = tables.newest_max(spark, store_root, "id", STORE) or 0
+    new = load_plan.load_observations(lake_rows, stored, header=header, start_id=start)
     if rejects_root is not None:
         tables.append(load_plan.lake_rejects(lake_rows, lines, header=header), rejects_root)
     batch = tables.append(new, store_root)
@@ -98,7 +99,7 @@ def extend_history(spark: SparkSession, store_root: str, rules, history_root: st
     """
     state = tables.read_table_version(spark, state_root, LINK_STATE)
     done = state.agg(F.max("upto_id")).first()[0]
-    hist_max = tables.read_table_version(spark, history_root, HISTORY).agg(F.max("id")).first()[0]
+    hist_max = tables.newest_max(spark, history_root, "id", HISTORY)
     after = max([x for x in (done, hist_max) if x is not None], default=None)
     store = read_store(spark, store_root)
     added, new_state = marts.history_increment(store, rules, state, after)

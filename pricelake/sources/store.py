@@ -96,3 +96,22 @@ def ensure(spark: SparkSession, root: str, schema: StructType) -> bool:
         return False
     replace(spark.createDataFrame([], schema), root)
     return True
+
+
+def newest_max(spark: SparkSession, root: str, col: str, schema: StructType) -> int | None:
+    """Largest ``col`` of an append-only table whose values grow batch by batch.
+
+    Reads batches of the current version from the newest back to the first
+    non-empty one, so the cost follows the size of the last batch, not of
+    the table.
+    """
+    from pyspark.sql import functions as F
+
+    v = current_version(spark, root)
+    if v is None:
+        return None
+    for batch in sorted((n for n in fs.list_names(spark, v) if n.startswith(_B)), reverse=True):
+        top = spark.read.schema(schema).parquet(f"{v}/{batch}").agg(F.max(col)).first()[0]
+        if top is not None:
+            return int(top)
+    return None

@@ -67,7 +67,8 @@ def stream_load_lake(spark: SparkSession, lake: str, store_root: str, checkpoint
         lines = number_lines(s, batch, base).persist()
         rows = parse_lines(lines)
         stored = tables.read_table_version(s, store_root, STORE)
-        new = load_plan.load_observations(rows, stored, header=header)
+        start = tables.newest_max(s, store_root, "id", STORE) or 0
+        new = load_plan.load_observations(rows, stored, header=header, start_id=start)
         if rejects_root is not None:
             tables.append(load_plan.lake_rejects(rows, lines, header=header), rejects_root)
         tables.append(new, store_root)
@@ -95,8 +96,7 @@ def stream_price_history(spark: SparkSession, source: str, rules, history_root:
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         state = tables.read_table_version(s, state_root, LINK_STATE)
-        done = [state.agg(F.max("upto_id")).first()[0],
-                tables.read_table_version(s, history_root, HISTORY).agg(F.max("id")).first()[0]]
+        done = [state.agg(F.max("upto_id")).first()[0], tables.newest_max(s, history_root, "id", HISTORY)]
         after = max([d for d in done if d is not None], default=None)
         added, new_state = marts.history_increment(batch, pairs, state, after)
         tables.append(added, history_root)
