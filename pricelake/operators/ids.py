@@ -1,11 +1,11 @@
 """Gap-free, increasing ids in a global order without a single-task window.
 
 The input is checkpointed first, so the range sort samples and shuffles
-stored rows instead of computing its input twice, and a retried task
-sees the same rows. The rows are then range-partitioned and sorted by the
-order columns (a total order, so positions are deterministic); each
-partition's row count gives its offset (a table with one row per
-partition), and a row's id is start + offset + its position.
+stored rows instead of computing its input twice. The rows are then
+range-partitioned, sorted by the order columns and checkpointed, which
+fixes every row's partition and position; each partition's row count
+gives its offset (a table with one row per partition), and a row's id is
+start + offset + its position.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ def assign_ids(df: DataFrame, order, start: int = 0, out: str = "id") -> DataFra
     checkpoint_root(spark)
     cols = [order] if isinstance(order, str) else list(order)
     fixed = df.checkpoint(eager=True)
-    ranged = fixed.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    # Checkpointed again after the sort: partition ids and positions must be
+    # the same for the row scan and the per-partition counts, and adaptive
+    # execution may coalesce the two readers of one shuffle differently.
+    ranged = fixed.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     pos = ranged.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
     counts = pos.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -42,7 +42,7 @@ def new_rows(incoming: DataFrame, stored: DataFrame, key=KEY) -> DataFrame:
     The stored side is reduced to distinct keys first (partial aggregation
     collapses a hot key before the shuffle).
     """
-    return incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return incoming.join(stored.select(*key).distinct(), list(key), "left_anti").select(*incoming.columns)
 
 
 def dedup_first(rows: DataFrame, key=KEY, order=ARRIVAL) -> DataFrame:

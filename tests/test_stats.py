@@ -63,3 +63,20 @@ def test_stats_as_of_brute_force(spark):
         else:
             avg = (2 * sum(xs) + len(xs)) // (2 * len(xs)) / 100
             assert got[r["id"]] == (min(xs) / 100, avg, max(xs) / 100)
+
+
+def test_assign_ids_gap_free_under_many_partitions(spark):
+    from pricelake.operators.ids import assign_ids
+
+    rnd = random.Random(11)
+    rows = [(f"obj-{rnd.randint(0, 40):03d}", rnd.randint(1, 10**6)) for _ in range(30000)]
+    rows = list({r: None for r in rows})
+    df = spark.createDataFrame(rows, "object string, line_no int").repartition(13)
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = assign_ids(df, ["object", "line_no"], start=100).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert sorted(r["id"] for r in got) == list(range(101, 101 + len(rows)))
+    by_id = [(r["object"], r["line_no"]) for r in sorted(got, key=lambda r: r["id"])]
+    assert by_id == sorted(rows)
