@@ -9,7 +9,6 @@ and returns a lazy DataFrame. They read the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake.functions.prices import normalize_price as normalize_price_col
 from pricelake.functions.prices import parse_price as parse_price_col

@@ -109,9 +109,15 @@ def extend_history(spark: SparkSession, store_root: str, rules, history_root: st
 
 
 def refresh_snapshot(spark: SparkSession, store_root: str, rules, snapshot_root: str,
-                     by_time: bool = False, rounding: str = marts.EXACT) -> DataFrame:
-    """Upsert the current store into the snapshot mart as its new version; returns it."""
+                     by_time: bool = False, rounding: str = marts.EXACT,
+                     rejects_root: str | None = None) -> DataFrame:
+    """Upsert the current store into the snapshot mart as its new version; returns it.
+
+    Store rows the mart cannot use are written to ``rejects_root`` when given.
+    """
     store = read_store(spark, store_root)
+    if rejects_root is not None:
+        tables.replace(mart_rejects(store), rejects_root)
     prior = tables.read_table_version(spark, snapshot_root, SNAPSHOT)
     snap = marts.price_snapshot(store, rules, prior, by_time=by_time, rounding=rounding)
     folder = tables.replace(snap, snapshot_root)

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from pricelake.functions import (
     capture_stamp,
