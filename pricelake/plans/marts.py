@@ -111,39 +111,48 @@ def fresh_snapshot(store: DataFrame, rules, by_time: bool = False, rounding: str
 
     Columns: produto, ultimo_valor, data_hora, min_valor, avg_valor,
     max_valor, first_id (the product's lowest valid id).
+
+    One pass over the store: a link belongs to exactly one product, so the
+    per-link aggregate (totals and the link's last row) already holds what
+    the snapshot needs; each product then takes the link whose last row is
+    the newest. Both steps aggregate partially before their shuffle.
     """
     valid = classify_product(valid_observations(store), rules).select(
         "id", "link", "produto", "data", "hora", "cents"
     )
-    last = latest_per_product(valid, by_time=by_time)
-    # At most one link per product: bounded by the rule table, safe to broadcast.
-    last_links = last.select("link").distinct()
-    of_last = valid.join(F.broadcast(last_links), "link", "left_semi")
+    order = F.struct("data", "hora", "id") if by_time else F.col("id")
+    per_link = valid.groupBy("link", "produto").agg(
+        F.count("cents").alias("n"),
+        F.sum("cents").alias("sum_cents"),
+        F.min("cents").alias("min_cents"),
+        F.max("cents").alias("max_cents"),
+        F.max_by(F.struct("id", "cents", "data", "hora"), order).alias("last"),
+        F.min("id").alias("first_id"),
+    )
+    newest = F.struct("last.data", "last.hora", "last.id") if by_time else F.col("last.id")
+    best = per_link.groupBy("produto").agg(
+        F.max_by(F.struct("link", "last", "n", "sum_cents", "min_cents", "max_cents"), newest).alias("b"),
+        F.min("first_id").alias("first_id"),
+    )
     if rounding == FLOAT:
-        # The float average is sequential in id order; only the last rows' links take part.
+        # The float average is sequential in id order; only the last rows'
+        # links take part (at most one per product, so the set is small).
+        last_links = best.select(F.col("b.link").alias("link"))
+        of_last = valid.join(F.broadcast(last_links), "link", "left_semi")
         last_avg = running_float_avg(of_last.select("id", "link", "cents")).groupBy("link").agg(
             F.max_by("float_avg", "id").alias("avg_valor")
         )
-        stats = last_avg.join(link_totals(of_last), "link").select(
-            "link",
-            cents_to_double(F.col("min_cents")).alias("min_valor"),
-            "avg_valor",
-            cents_to_double(F.col("max_cents")).alias("max_valor"),
-        )
+        avg = F.col("avg_valor")
+        best = best.join(F.broadcast(last_avg), best["b.link"] == last_avg["link"], "left")
     else:
-        stats = link_totals(of_last).select(
-            "link",
-            cents_to_double(F.col("min_cents")).alias("min_valor"),
-            avg_half_up(F.col("sum_cents"), F.col("n")).alias("avg_valor"),
-            cents_to_double(F.col("max_cents")).alias("max_valor"),
-        )
-    return last.join(F.broadcast(stats), "link", "left").select(
+        avg = avg_half_up(F.col("b.sum_cents"), F.col("b.n"))
+    return best.select(
         "produto",
-        F.col("price").alias("ultimo_valor"),
-        format_display_time("data", "hora").alias("data_hora"),
-        "min_valor",
-        "avg_valor",
-        "max_valor",
+        cents_to_double(F.col("b.last.cents")).alias("ultimo_valor"),
+        format_display_time(F.col("b.last.data"), F.col("b.last.hora")).alias("data_hora"),
+        cents_to_double(F.col("b.min_cents")).alias("min_valor"),
+        avg.alias("avg_valor"),
+        cents_to_double(F.col("b.max_cents")).alias("max_valor"),
         "first_id",
     )
 
