@@ -31,6 +31,12 @@ PRODUCT_STATE = (
 )
 
 
+def _rule_pairs(rules) -> list[dict]:
+    # Read once when the stream starts, not in every micro-batch.
+    ordered = load_rules(rules, "priority", ["pattern", "produto"])
+    return [{"priority": i, "pattern": pat, "produto": prod} for i, (pat, prod) in enumerate(ordered)]
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | None,
            available_now: bool) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -88,8 +94,7 @@ def stream_price_history(spark: SparkSession, source: str, rules, history_root:
     Per-link running totals are carried in ``state_root``; a batch skips
     ids the history already holds, so a replay adds nothing.
     """
-    rule_list = load_rules(rules, "priority", ["priority", "pattern", "produto"])
-    pairs = [{"priority": p, "pattern": pat, "produto": prod} for p, pat, prod in rule_list]
+    pairs = _rule_pairs(rules)
     tables.ensure(spark, history_root, HISTORY)
     tables.ensure(spark, state_root, LINK_STATE)
 
@@ -158,8 +163,7 @@ def stream_price_snapshot(spark: SparkSession, source: str, rules, snapshot_root
     batch the snapshot is upserted from them (an idempotent merge), so a
     replayed batch leaves every table as it was.
     """
-    rule_list = load_rules(rules, "priority", ["priority", "pattern", "produto"])
-    pairs = [{"priority": p, "pattern": pat, "produto": prod} for p, pat, prod in rule_list]
+    pairs = _rule_pairs(rules)
     links_root, products_root = f"{state_root}/links", f"{state_root}/products"
     tables.ensure(spark, links_root, LINK_STATE)
     tables.ensure(spark, products_root, spark.createDataFrame([], PRODUCT_STATE).schema)
