@@ -36,3 +36,22 @@ def test_history_windows_are_partitioned(spark, sf01):
 def test_dedup_and_latest_are_partial_aggregates(spark, sf01):
     plan = _plan(jobs.latest_per_product(spark, sf01))
     assert "partial_max_by" in plan or "partial_" in plan
+
+
+def test_load_plan_is_jvm_side_without_all_pairs(spark, tmp_path):
+    from pricelake.plans import load as load_plan
+    from pricelake.schemas import STORE
+    from pricelake.sources.lake import read_lake, read_lines
+
+    d = tmp_path / "lake" / "batch-1"
+    d.mkdir(parents=True)
+    # Made-up lake lines.
+    (d / "spider.csv").write_text("s,https://x.example/1,2024-01-01,10:00:00,1.00\n,,,\n", encoding="utf-8")
+    lake = str(tmp_path / "lake")
+    stored = spark.createDataFrame([(1, "s", "https://x.example/0", "2024-01-01", "09:00:00", "2.00")], STORE)
+    rows = read_lake(spark, lake)
+    for df in (load_plan.load_observations(rows, stored), load_plan.lake_rejects(rows, read_lines(spark, lake)),
+               load_plan.load_batch_summary(read_lines(spark, lake), stored)):
+        plan = _plan(df)
+        for word in FORBIDDEN:
+            assert word not in plan, word
