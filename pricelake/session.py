@@ -2,13 +2,12 @@
 
 Jobs that must write intermediate results (lineage cuts, staged table
 versions) write under the folder the cluster names in
-``spark.checkpoint.dir``. A session without that setting gets a private
-folder only when it runs in local mode, as in tests.
+``spark.checkpoint.dir``, or below /tmp on the default filesystem.
 """
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A lake batch is a folder of a few objects; list up to this many
-    # folders on the driver instead of launching a listing job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -37,25 +33,39 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return spark
 
 
+def import_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that this process has it from.
+
+    A cluster whose workers don't have that folder needs the package
+    installed or sent with the job (``--py-files``).
+    """
+    top = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if top not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([*paths, top])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from the session. Only a local-mode session without the setting
-    gets a fresh private folder, which is then registered as its
-    checkpoint directory.
+    Read from the session. Where it is unset, a new folder below /tmp on the
+    session's default filesystem becomes the checkpoint directory; that
+    filesystem is shared on a cluster, and local in local mode.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricelake-ckpt-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    if not configured:
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        fs = hadoop.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if fs.getScheme() == "file" and not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        configured = fs.makeQualified(hadoop.Path(f"/tmp/checkpoints/pricelake-{uuid.uuid4().hex[:12]}")).toString()
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
