@@ -19,7 +19,7 @@ LOWER[65:91] += 32
 BYTE_VALUE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
 #: Texts are handled in runs of about this many bytes, whole texts only.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 

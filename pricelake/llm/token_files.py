@@ -24,20 +24,23 @@ from pricelake.llm.tokens import encoder, load_tokenizer
 MAGIC = b"TOKENIDS"
 HEADER = ("version", "width", "partition", "sequence", "documents", "tokens")
 #: A file is closed once it holds this many ids.
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
+#: Ids packed at once; a multiple of 64, so that each such run fills whole words.
+PACKED = 1 << 16
 
 
 def pack(ids: np.ndarray, width: int) -> np.ndarray:
     """Ids below 2**width as 64-bit words, `width` bits each, lowest bits first."""
     out = np.zeros(len(ids) * width // 64 + 2, "<u8")
-    if len(ids):
-        bit = np.arange(len(ids), dtype=np.uint64) * np.uint64(width)
+    for at in range(0, len(ids), PACKED):
+        run = ids[at : at + PACKED].astype(np.uint64)
+        bit = np.arange(len(run), dtype=np.uint64) * np.uint64(width)
         word, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
-        ids = ids.astype(np.uint64)
+        to = out[at * width // 64 :]
         new = np.flatnonzero(np.diff(word, prepend=-1))
-        out[word[new]] = np.bitwise_or.reduceat(ids << shift, new)
+        to[word[new]] = np.bitwise_or.reduceat(run << shift, new)
         over = np.flatnonzero(shift > np.uint64(64 - width))
-        out[word[over] + 1] |= ids[over] >> (np.uint64(64) - shift[over])
+        to[word[over] + 1] |= run[over] >> (np.uint64(64) - shift[over])
     return out
 
 

@@ -18,7 +18,7 @@ from pricelake.llm.text import runs, span_hashes, text_bytes
 
 #: Segments whose ids an encoder remembers (a power of two), and the ids kept for them.
 SLOTS = 1 << 21
-KEPT_IDS = 1 << 24
+KEPT_IDS = 1 << 23
 #: Places that a segment may take in the table, as shifts of its hash.
 PLACES = (np.uint64(2), np.uint64(13), np.uint64(24), np.uint64(35))
 
