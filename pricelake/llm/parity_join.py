@@ -24,6 +24,8 @@ from pricelake.llm.text import mix, shingle_sets
 
 #: A random value for each parity bit; their exclusive or stands for the band's bits.
 BIT_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
+#: Bits of the maps that tell a scan of the texts which documents are to be compared.
+MARKS = 1 << 26
 #: Sizes at which a new class begins.
 CLASSES = [1]
 while CLASSES[-1] < 1 << 40:
@@ -112,6 +114,40 @@ def _similar_enough(a: str, b: str, percent: int):
     return (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")) & ((100 + percent) * apart <= (100 - percent) * size)
 
 
+def _mark(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the hashes of ids: at most MARKS / 64 rows reach the driver, whatever the input."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
+    found = ids.select(bit.alias("bit")).select(F.floor(F.col("bit") / 64).cast("int").alias("word"), one.alias("one")).groupBy("word").agg(F.bit_or("one").alias("bits")).toPandas()
+    out = np.zeros(MARKS // 64, np.int64)
+    out[found["word"]] = found["bits"]
+    return out
+
+
+def _links(rows: DataFrame, pairs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Sets are made again from the texts, in the tasks that read them, for
+    marked documents only. So texts are never shuffled, and sets once for each side.
+    """
+    first, second = (_mark(pairs.select(F.col(c).alias("id"))) for c in "ab")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(2).to_numpy()
+            is_a, is_b = ((marks[bit >> 6] >> (bit & 63)) & 1 == 1 for marks in (first, second))
+            some = batch.filter(pa.array(is_a | is_b))
+            found = pa.array([s.view(np.int64) for s in shingle_sets(some.column(1), n_words)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([some.column(0), found, pa.array(is_a[is_a | is_b]), pa.array(is_b[is_a | is_b])], ["id", "found", "is_a", "is_b"])
+
+    marked = rows.filter("id is not null").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(MARKS)))
+    found = staged(marked.mapInArrow(sets, "id long, found array<long>, is_a boolean, is_b boolean"), "shingle-sets")
+    a = found.filter("is_a").select(F.col("id").alias("a"), F.col("found").alias("x"))
+    b = found.filter("is_b").select(F.col("id").alias("b"), F.col("found").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return pairs.join(b, "b").join(a, "a").filter((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of n-word shingles have a Jaccard similarity of at least percent / 100.
 
@@ -121,11 +157,12 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     shingle; rows of one id count as one document. Sets are compared by
     64-bit hashes of their shingles.
 
-    Equal sets are merged first. Then every shared band links its members
-    with its first one, which joins most of a group of copies in as many
-    pairs as there are members. Only pairs in different components are left
-    to be compared after that, so no link between components is missed and
-    large groups don't produce all their pairs.
+    Equal sets are merged first. The first member of a shared band is its
+    pivot, and every document is compared with the pivot that it shares most
+    bands with, which joins most of a group of copies in as many pairs as
+    there are members. Only pairs in different components are left to be
+    compared after that, so no link between components is missed and large
+    groups don't produce all their pairs.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     kind = "id long, n long, p0 long, p1 long, s0 long, s1 long, s2 long, s3 long, keys array<long>"
@@ -136,29 +173,21 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
 
     keys = own.select(F.explode("keys").alias("key"), "id").repartition("key").sortWithinPartitions("key", "id")
     shared = staged(keys.mapInArrow(_shared, "key long, id long, pivot long"), "shared-bands")
-    members = shared.select("id").distinct()
-    sets = lambda batches: (
-        pa.RecordBatch.from_arrays([b.column(0), pa.array([s.view(np.int64) for s in shingle_sets(b.column(1), n_words)], pa.list_(pa.int64()))], ["id", "found"]) for b in batches
-    )
-    found = staged(rows.join(members, "id", "left_semi").mapInArrow(sets, "id long, found array<long>"), "shingle-sets")
-    small = own.drop("keys", "p0", "p1").join(members, "id", "left_semi")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(found.select(F.col("id").alias("a"), F.col("found").alias("x")), "a").join(found.select(F.col("id").alias("b"), F.col("found").alias("y")), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        return both.filter((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
-
-    pairs = shared.filter("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    small = own.drop("keys", "p0", "p1").join(shared.select("id").distinct(), "id", "left_semi")
+
+    # Of a document's pivots, the one with which it shares most bands is likeliest to be similar.
+    pivots = shared.filter("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("bands"))
+    pairs = pivots.groupBy(F.col("id").alias("b")).agg(F.max(F.struct("bands", (-F.col("pivot")).alias("low"))).alias("best")).select((-F.col("best.low")).alias("a"), "b")
     a, b = (small.select(F.col("id").alias(c), F.struct("n", "s0", "s1", "s2", "s3").alias(f"_{c}")) for c in "ab")
     pairs = pairs.join(a, "a").join(b, "b").filter(_similar_enough("_a", "_b", percent)).select("a", "b")
-    near = staged(links(pairs), "pivot-links")
+    near = staged(_links(rows, staged(pairs, "pivot-pairs"), n_words, percent), "pivot-links")
 
     grouped = shared.select("key", "id").join(components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rest = staged(grouped.join(mixed, "key").join(small, "id"), "mixed-bands")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _similar_enough("x", "y", percent)
     pairs = rest.alias("x").join(rest.alias("y"), meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    groups = components(near.unionAll(links(pairs)))
+    groups = components(near.unionAll(_links(rows, staged(pairs, "mixed-pairs"), n_words, percent)))
 
     out = sketches.select("id", "n", "p0", "p1").join(firsts, ["n", "p0", "p1"], "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("id")).alias("component_id"))
