@@ -53,9 +53,9 @@ def class_pattern(tokens) -> str:
         return rf"{q}{looks}[^{q}]*{q}"
 
     return (
-        r"<[A-Za-z][A-Za-z0-9]*(?:\s[^>]*?)?\sclass\s*=\s*(?:"
+        r"<[A-Za-z][^\s/>]*(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*?)?\s(?i:class)\s*=\s*(?:"
         + value('"') + "|" + value("'")
-        + r")[^>]*>([^<]*)"
+        + r")(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>([^<]*)"
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain price: digits, optionally a dot and one or two decimals.
-PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # The three scraped spellings: '1899.90', '1899,90', '1.899.90', '1.899,90'.
-SCRAPED_PRICE = r"^[0-9][0-9.]*[.,][0-9]{2}$"
+SCRAPED_PRICE = r"^[0-9][0-9.]*[.,][0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -27,7 +27,7 @@ def is_plain_price(valor) -> Column:
 
 
 def _plain_decimal(valor) -> Column:
-    return F.trim(_col(valor)).try_cast("decimal(20,2)")
+    return F.trim(_col(valor)).try_cast("decimal(38,2)")
 
 
 def price_cents(valor) -> Column:

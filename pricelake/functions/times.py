@@ -14,10 +14,11 @@ def capture_stamp(ts) -> tuple[Column, Column]:
     """(data, hora) of one capture timestamp: 'yyyy-MM-dd' and 'HH:mm:ss'.
 
     Both come from the same value, so they never straddle midnight;
-    fractions of a second are dropped, not rounded.
+    fractions of a second are dropped, not rounded. They are taken from the
+    timestamp's text, so a time without zone stays as it is in any session.
     """
-    t = _col(ts)
-    return F.date_format(t, "yyyy-MM-dd"), F.date_format(t, "HH:mm:ss")
+    t = _col(ts).cast("string")
+    return F.substring(t, 1, 10), F.substring(t, 12, 8)
 
 
 def has_three_parts(text, sep: str) -> Column:

@@ -77,22 +77,14 @@ def lake_rejects(lake: DataFrame, lines: DataFrame | None = None, header: str =
     )
 
 
-# A batch spanning at most this many dates filters the store by a literal
-# list, which reaches the Parquet scan; more dates use a semi join.
-MAX_FILTER_DATES = 5000
-
-
 def _stored_keys_for(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Store keys that can collide with the batch: only rows of the batch's dates.
+    """Store keys that can collide with the batch: those from its first to its last date.
 
     The store is appended roughly in time order, so a pushed-down date
-    filter lets the scan skip row groups by their statistics.
+    range lets the scan skip row groups by their statistics.
     """
-    dates = candidates.select("data").distinct()
-    few = dates.limit(MAX_FILTER_DATES + 1).collect()
-    if len(few) <= MAX_FILTER_DATES:
-        return stored.select(*KEY).where(F.col("data").isin([r["data"] for r in few]))
-    return stored.select(*KEY).join(dates, "data", "left_semi")
+    first, last = candidates.agg(F.min("data"), F.max("data")).first()
+    return stored.select(*KEY).where(F.col("data").between(F.lit(first), F.lit(last)))
 
 
 def load_observations(lake: DataFrame, stored: DataFrame, header: str = AUTO,

@@ -74,7 +74,7 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     if not fs.exists(spark, path) or not _has_files(spark, path):
         return spark.createDataFrame([], "object string, line_no int, text string")
     base = relative_to if relative_to is not None else path.rstrip("/").rsplit("/", 1)[0]
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     return number_lines(
         spark,
         raw.select(

@@ -10,8 +10,8 @@ version a folder of batches:
 
 * ``append`` writes a new batch under a hidden staging name and renames it
   into the current version: a reader sees the batch whole or not at all.
-* ``replace`` writes a complete new version the same way; readers take
-  the newest version, so the old one stays readable until the switch.
+* ``replace`` writes a complete new version under a hidden name and renames
+  it; readers take the newest version, which is the old one until then.
 
 A single writer per table is assumed.
 """
@@ -72,10 +72,11 @@ def _next(names: list[str], prefix: str) -> str:
 def replace(df: DataFrame, root: str) -> str:
     """Write ``df`` as the table's new version; the previous one stays until then."""
     spark = df.sparkSession
-    version = _next(_versions(spark, root), _V)
-    folder = f"{root.rstrip('/')}/{version}"
-    fs.mkdirs(spark, folder)
-    _staged_write(df, folder, f"{_B}{1:08d}")
+    root = root.rstrip("/")
+    folder = f"{root}/{_next(_versions(spark, root), _V)}"
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{staging}/{_B}{1:08d}")
+    fs.rename(spark, staging, folder)
     return folder
 
 

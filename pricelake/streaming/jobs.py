@@ -55,7 +55,7 @@ def stream_load_lake(spark: SparkSession, lake: str, store_root: str, checkpoint
     with ids continuing the store's.
     """
     raw = (
-        spark.readStream.format("text")
+        spark.readStream.format("text").option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")

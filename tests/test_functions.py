@@ -11,6 +11,7 @@ from pricelake.functions import (
     parse_price,
     round_money,
 )
+from pricelake.functions.html import class_text
 from pricelake.functions.prices import avg_half_up, price_cents
 
 
@@ -68,3 +69,22 @@ def test_avg_half_up(spark):
     df = spark.createDataFrame([(535, 2), (1, 2), (3, 3), (0, 0), (10**16 + 1, 2)], "s long, n long")
     got = [r[0] for r in df.select(avg_half_up("s", "n")).collect()]
     assert got == [2.68, 0.01, 0.01, None, (10**16 + 2) // 2 / 100]
+
+
+def test_text_ends_and_time_zones(spark):
+    row = spark.createDataFrame([("1899,90\n", "12.5\n", "9" * 25)], "a string, b string, c string")
+    got = row.select(normalize_price("a"), parse_price("b"), parse_price("c")).first()
+    assert tuple(got) == (None, None, 1e25)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stamp = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.5' AS t").select(*capture_stamp("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(stamp) == ("2024-03-10", "02:30:00")
+
+
+def test_class_text_in_unusual_start_tags(spark):
+    tags = ["<my-price class='x y'>5</my-price>", '<b CLASS="x">5</b>', "<b title='a > b' class=x></b><b title='a > b' class='x'>5</b>"]
+    rows = spark.createDataFrame([(t,) for t in tags], "h string")
+    assert [r[0] for r in rows.select(class_text("h", "x")).collect()] == ["5"] * 3

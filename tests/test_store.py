@@ -1,5 +1,7 @@
 """Versioned Parquet tables: appends, replacements, staging and newest ids."""
 
+import pytest
+
 from pricelake.schemas import STORE
 from pricelake.sources import fs
 from pricelake.sources import store as tables
@@ -33,3 +35,12 @@ def test_hidden_staging_is_not_read(spark, tmp_path):
     v = tables.current_version(spark, root)
     _rows(spark, [2]).write.parquet(f"{v}/_staging-unfinished")
     assert [r["id"] for r in tables.read_table_version(spark, root, STORE).collect()] == [1]
+
+
+def test_failed_replacement_keeps_the_old_rows(spark, tmp_path):
+    root = str(tmp_path / "kept")
+    tables.replace(spark.range(3), root)
+    broken = spark.range(5).selectExpr("if(id = 4, cast(raise_error('stop') as bigint), id) AS id")
+    with pytest.raises(Exception, match="stop"):
+        tables.replace(broken, root)
+    assert tables.read_table_version(spark, root).count() == 3
