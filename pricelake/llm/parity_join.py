@@ -6,6 +6,11 @@ differ in no more bits than their sets differ in shingles. If sets may
 differ in d shingles and there are more than d bands, some band is equal in
 both, so a join on (band, bits) misses no pair. As d grows with the set, m
 is fixed for each class of sizes.
+
+The d shingles fall into bands at random and leave at least a share 1/e of
+them equal. Of many bands, the first 64 are therefore enough: all of them
+differ for about one pair in 10**12 at the least similarity, and for fewer
+above it.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from pricelake.llm.text import mix, shingle_sets
 BIT_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 #: Bits of the maps that tell a scan of the texts which documents are to be compared.
 MARKS = 1 << 26
+#: Bands of a set that are joined, out of however many it has.
+JOINED = 64
 #: Sizes at which a new class begins.
 CLASSES = [1]
 while CLASSES[-1] < 1 << 40:
@@ -48,10 +55,12 @@ def band_keys(found: np.ndarray, percent: int) -> np.ndarray:
         spare = 1 + most // 16
         bands = most + 1 + spare
         band = ((found >> np.uint64(32)) * np.uint64(bands)) >> np.uint64(32)
+        joined = min(bands, JOINED)
+        band = band[: np.searchsorted(band, np.uint64(joined))]
         first = np.flatnonzero(np.diff(band, prepend=np.uint64(bands)))
-        bits = np.bitwise_xor.reduceat(BIT_VALUE[(found & np.uint64(255)).astype(np.int64)], first)
+        bits = np.bitwise_xor.reduceat(BIT_VALUE[(found[: len(band)] & np.uint64(255)).astype(np.int64)], first) if len(band) else np.zeros(0, np.uint64)
         place = band[first]
-        if bands - len(first) > spare:
+        if joined == bands and bands - len(first) > spare:
             empty = np.setdiff1d(np.arange(bands, dtype=np.uint64), place)
             place, bits = np.concatenate([place, empty]), np.concatenate([bits, np.zeros(len(empty), np.uint64)])
         out.append(mix(bits ^ mix(place + np.uint64((k + 1) << 40))))
