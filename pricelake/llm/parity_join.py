@@ -29,6 +29,9 @@ from pricelake.llm.text import mix, shingle_sets
 
 #: A random value for each parity bit; their exclusive or stands for the band's bits.
 BIT_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
+#: 64-bit words of the parity sketch of a whole set, by which candidates are compared first.
+WORDS = 8
+SKETCH = [f"s{i}" for i in range(WORDS)]
 #: Bits of the maps that tell a scan of the texts which documents are to be compared.
 MARKS = 1 << 26
 #: Bands of a set that are joined, out of however many it has.
@@ -68,7 +71,7 @@ def band_keys(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketches(n_words: int, percent: int):
-    """For each row: id, set size, a 128-bit print of the set, 256 parity bits of the whole set, and the band keys."""
+    """For each row: id, set size, a 128-bit print of the set, the parity sketch of the whole set, and the band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,14 +79,14 @@ def _sketches(n_words: int, percent: int):
             for found in shingle_sets(batch.column(1), n_words):
                 sizes.append(len(found))
                 prints.append((found.sum(), np.bitwise_xor.reduce(mix(found + np.uint64(1)))))
-                odd = np.bincount(((found >> np.uint64(8)) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                odd = np.bincount(((found >> np.uint64(8)) % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS) & 1
                 bits.append(np.packbits(odd.astype(np.uint8)).view("<i8"))
                 keys.append(band_keys(found, percent))
             ends = np.cumsum([0, *map(len, keys)])
             flat = pa.array(np.concatenate(keys).view(np.int64))
             prints, bits = np.array(prints, np.uint64).view(np.int64), np.array(bits, np.int64)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), *[pa.array(np.ascontiguousarray(x)) for x in (*prints.T, *bits.T)]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["id", "n", "p0", "p1", "s0", "s1", "s2", "s3", "keys"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["id", "n", "p0", "p1", *SKETCH, "keys"])
 
     return run
 
@@ -119,7 +122,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar_enough(a: str, b: str, percent: int):
     """What sizes and parity bits alone say about a pair; true for every pair that is similar."""
     size = F.col(f"{a}.n") + F.col(f"{b}.n")
-    apart = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4))
+    apart = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH)
     return (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")) & ((100 + percent) * apart <= (100 - percent) * size)
 
 
@@ -174,7 +177,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     groups don't produce all their pairs.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    kind = "id long, n long, p0 long, p1 long, s0 long, s1 long, s2 long, s3 long, keys array<long>"
+    kind = ", ".join(f"{c} long" for c in ["id", "n", "p0", "p1", *SKETCH]) + ", keys array<long>"
     sketches = staged(rows.mapInArrow(_sketches(n_words, percent), kind), "sketches")
     full = sketches.filter("n > 0 and id is not null")
     firsts = staged(full.groupBy("n", "p0", "p1").agg(F.min("id").alias("first")), "equal-sets")
@@ -187,7 +190,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     # Of a document's pivots, the one with which it shares most bands is likeliest to be similar.
     pivots = shared.filter("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("bands"))
     pairs = pivots.groupBy(F.col("id").alias("b")).agg(F.max(F.struct("bands", (-F.col("pivot")).alias("low"))).alias("best")).select((-F.col("best.low")).alias("a"), "b")
-    a, b = (small.select(F.col("id").alias(c), F.struct("n", "s0", "s1", "s2", "s3").alias(f"_{c}")) for c in "ab")
+    a, b = (small.select(F.col("id").alias(c), F.struct("n", *SKETCH).alias(f"_{c}")) for c in "ab")
     pairs = pairs.join(a, "a").join(b, "b").filter(_similar_enough("_a", "_b", percent)).select("a", "b")
     near = staged(_links(rows, staged(pairs, "pivot-pairs"), n_words, percent), "pivot-links")
 
