@@ -5,7 +5,7 @@ Per lake line, in arrival order (object path, then line number):
 1. empty lines are skipped; lines of other than five CSV fields are
    rejected as 'malformed'; header lines are dropped (``header='auto'``
    drops real headers anywhere, ``'skip_first'`` drops the lake's first
-   line unseen, as the original job did);
+   line unseen, as the original job did, ``'none'`` drops no line);
 2. rows with an empty link, data or hora are rejected as
    'incomplete_key' (a space is not empty);
 3. among rows sharing (link, data, hora) only the first to arrive
@@ -24,9 +24,10 @@ from pricelake.operators.ids import assign_ids
 from pricelake.operators.ingest import ARRIVAL, complete_key, dedup_first, is_header, new_rows
 from pricelake.operators.merge import max_id
 from pricelake.schemas import KEY, OBSERVATION_FIELDS
+from pricelake.sources import store as tables
 from pricelake.sources.lake import parse_lines
 
-AUTO, SKIP_FIRST = "auto", "skip_first"
+AUTO, SKIP_FIRST, NO_HEADER = "auto", "skip_first", "none"
 
 
 def _first_line(lines: DataFrame):
@@ -41,7 +42,8 @@ def line_outcomes(lines: DataFrame, header: str = AUTO) -> DataFrame:
     'candidate'. Columns: object, line_no, text, the five fields, outcome.
     """
     rows = parse_lines(lines, keep_text=True, keep_empty=True)
-    head = _first_line(lines) if header == SKIP_FIRST else (~F.col("malformed") & is_header())
+    heads = {AUTO: lambda: ~F.col("malformed") & is_header(), SKIP_FIRST: lambda: _first_line(lines), NO_HEADER: lambda: F.lit(False)}
+    head = heads[header]()
     outcome = (
         F.when(F.col("text") == "", F.lit("empty"))
         .when(head, F.lit("header"))
@@ -58,7 +60,7 @@ def lake_candidates(lake: DataFrame, header: str = AUTO) -> DataFrame:
     if header == SKIP_FIRST:
         first = lake.agg(F.min("object").alias("o")).first()["o"]
         rows = rows.where(~((F.col("object") == F.lit(first)) & (F.col("line_no") == 1)))
-    else:
+    elif header == AUTO:
         rows = rows.where(~is_header())
     return rows.where(complete_key()).drop("malformed")
 
@@ -77,6 +79,12 @@ def lake_rejects(lake: DataFrame, lines: DataFrame | None = None, header: str =
     )
 
 
+def quarantine(rejects: DataFrame, root: str) -> str:
+    """Add refused lines to a quarantine table, but for those that it holds already."""
+    held = tables.read_table_version(rejects.sparkSession, root, rejects.schema).select("object", "line_no")
+    return tables.append(rejects.join(held, ["object", "line_no"], "left_anti").select(rejects.columns), root)
+
+
 def _stored_keys_for(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Store keys that can collide with the batch: those from its first to its last date.
 

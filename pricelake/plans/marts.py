@@ -61,19 +61,25 @@ def price_history(store: DataFrame, rules, rounding: str = EXACT,
     return _history_rows(t, avg_half_up(F.col("sum_cents"), F.col("n")))
 
 
-def history_increment(store: DataFrame, rules, state: DataFrame | None, after_id: int | None,
+def history_increment(store: DataFrame, rules, state: DataFrame, written_id: int | None,
                       chunk_ids: int = DEFAULT_CHUNK_IDS) -> tuple[DataFrame, DataFrame]:
-    """History rows for store rows with id > ``after_id`` only, and the new link state.
-
-    ``state`` holds per-link totals (LINK_STATE) of everything already in
-    the stored history, so running statistics continue across runs without
-    touching stored rows. Returns (new history rows, state after them).
+    """History rows with id > ``written_id``, the history's last, and the new link state.
+
+    ``state`` holds per-link totals (LINK_STATE) up to its own last id, so
+    running statistics continue across runs without touching stored rows.
+    After a stop between writing the history and its state, the state is
+    the older one: totals go on from the state's last id, and rows that the
+    history has already are not returned again. Returns (new history rows,
+    state after them).
     """
-    rows = store if after_id is None else store.where(F.col("id") > F.lit(after_id))
+    counted = state.agg(F.max("upto_id")).first()[0]
+    rows = store if counted is None else store.where(F.col("id") > F.lit(counted))
     valid = classify_product(valid_observations(rows), rules).select(
         "id", "link", "produto", "data", "hora", "cents"
     )
     t = running_totals(valid, chunk_ids=chunk_ids, initial=state)
+    if written_id is not None:
+        t = t.where(F.col("id") > F.lit(written_id))
     added = _history_rows(t, avg_half_up(F.col("sum_cents"), F.col("n")))
     fresh = valid.groupBy("link").agg(
         F.count("cents").alias("n"),
@@ -82,8 +88,7 @@ def history_increment(store: DataFrame, rules, state: DataFrame | None, after_id
         F.max("cents").alias("max_cents"),
         F.max("id").alias("upto_id"),
     )
-    if state is not None:
-        fresh = fresh.unionByName(state.select(*[f.name for f in LINK_STATE.fields]))
+    fresh = fresh.unionByName(state.select(*[f.name for f in LINK_STATE.fields]))
     new_state = fresh.groupBy("link").agg(
         F.sum("n").cast("long").alias("n"),
         F.sum("sum_cents").cast("long").alias("sum_cents"),

@@ -53,8 +53,8 @@ def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, reject
                          header: str = load_plan.AUTO) -> DataFrame:
     """Load a lake incrementally into a store; returns the rows this run appended.
 
-    Refused lines (malformed, incomplete key) are appended to
-    ``rejects_root`` when given. Rerunning on the same lake adds nothing.
+    Refused lines (malformed, incomplete key) are added to ``rejects_root``
+    when given. Rerunning on the same lake adds nothing to either.
     """
     stored = read_store(spark, store_root)
     # The lake's lines are read and numbered once for the load and its quarantine.
@@ -63,7 +63,7 @@ def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, reject
     start = tables.newest_max(spark, store_root, "id", STORE) or 0
     new = load_plan.load_observations(lake_rows, stored, header=header, start_id=start)
     if rejects_root is not None:
-        tables.append(load_plan.lake_rejects(lake_rows, lines, header=header), rejects_root)
+        load_plan.quarantine(load_plan.lake_rejects(lake_rows, lines, header=header), rejects_root)
     batch = tables.append(new, store_root)
     lines.unpersist()
     return spark.read.schema(STORE).parquet(batch)
@@ -95,14 +95,12 @@ def extend_history(spark: SparkSession, store_root: str, rules, history_root: st
     """Append history rows for store rows newer than the history; returns the added rows.
 
     Running statistics continue from the saved per-link totals; stored
-    history rows are never rewritten. Running it again adds nothing.
+    history rows are never rewritten. Running it again adds nothing, also
+    after a stop between its two writes.
     """
     state = tables.read_table_version(spark, state_root, LINK_STATE)
-    done = state.agg(F.max("upto_id")).first()[0]
-    hist_max = tables.newest_max(spark, history_root, "id", HISTORY)
-    after = max([x for x in (done, hist_max) if x is not None], default=None)
-    store = read_store(spark, store_root)
-    added, new_state = marts.history_increment(store, rules, state, after)
+    written = tables.newest_max(spark, history_root, "id", HISTORY)
+    added, new_state = marts.history_increment(read_store(spark, store_root), rules, state, written)
     batch = tables.append(added, history_root)
     tables.replace(new_state, state_root)
     return spark.read.schema(HISTORY).parquet(batch)

@@ -52,7 +52,8 @@ def stream_load_lake(spark: SparkSession, lake: str, store_root: str, checkpoint
     Each micro-batch holds whole objects; its lines are numbered per
     object, parsed, de-duplicated against the store (which already holds
     every earlier batch, so a replayed batch adds nothing) and appended
-    with ids continuing the store's.
+    with ids continuing the store's. ``header='skip_first'`` drops the first
+    line of the first micro-batch only.
     """
     raw = (
         spark.readStream.format("text").option("lineSep", "\n")
@@ -70,13 +71,14 @@ def stream_load_lake(spark: SparkSession, lake: str, store_root: str, checkpoint
 
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
+        head = load_plan.NO_HEADER if header == load_plan.SKIP_FIRST and epoch else header
         lines = number_lines(s, batch, base).persist()
         rows = parse_lines(lines)
         stored = tables.read_table_version(s, store_root, STORE)
         start = tables.newest_max(s, store_root, "id", STORE) or 0
-        new = load_plan.load_observations(rows, stored, header=header, start_id=start)
+        new = load_plan.load_observations(rows, stored, header=head, start_id=start)
         if rejects_root is not None:
-            tables.append(load_plan.lake_rejects(rows, lines, header=header), rejects_root)
+            load_plan.quarantine(load_plan.lake_rejects(rows, lines, header=head), rejects_root)
         tables.append(new, store_root)
         lines.unpersist()
 
@@ -92,7 +94,7 @@ def stream_price_history(spark: SparkSession, source: str, rules, history_root:
     """Extend the history mart from store rows arriving in ascending id ranges.
 
     Per-link running totals are carried in ``state_root``; a batch skips
-    ids the history already holds, so a replay adds nothing.
+    ids that the totals or the history already hold, so a replay adds nothing.
     """
     pairs = _rule_pairs(rules)
     tables.ensure(spark, history_root, HISTORY)
@@ -101,9 +103,8 @@ def stream_price_history(spark: SparkSession, source: str, rules, history_root:
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         state = tables.read_table_version(s, state_root, LINK_STATE)
-        done = [state.agg(F.max("upto_id")).first()[0], tables.newest_max(s, history_root, "id", HISTORY)]
-        after = max([d for d in done if d is not None], default=None)
-        added, new_state = marts.history_increment(batch, pairs, state, after)
+        written = tables.newest_max(s, history_root, "id", HISTORY)
+        added, new_state = marts.history_increment(batch, pairs, state, written)
         tables.append(added, history_root)
         tables.replace(new_state.checkpoint(eager=True), state_root)
 

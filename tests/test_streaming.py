@@ -6,8 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from helpers import bag
-from pricelake.plans import marts
-from pricelake.schemas import HISTORY, SNAPSHOT, STORE
+from pricelake.plans import marts, refresh
+from pricelake.schemas import HISTORY, LINK_STATE, SNAPSHOT, STORE
 from pricelake.sources import store as tables
 from pricelake.streaming import jobs as streams
 
@@ -94,3 +94,38 @@ def test_lake_stream_replay_adds_nothing(spark, tmp_path):
     got = tables.read_table_version(spark, store, STORE).where(F.col("id") > 5).orderBy("id").collect()
     assert [r["id"] for r in got] == list(range(6, 6 + 59))
     assert len({(r["link"], r["data"], r["hora"]) for r in got}) == 59
+
+
+def test_skip_first_drops_one_line_of_the_whole_lake(spark, tmp_path):
+    lake = tmp_path / "lake"
+    for b in range(3):
+        d = lake / f"batch-{b:04d}"
+        d.mkdir(parents=True)
+        # Made-up lake lines; one object ends in a line that can't be loaded.
+        lines = [f"s,https://x.example/p/{b}-{i},2024-01-0{b + 1},10:00:{i:02d},{i}.00" for i in range(4)]
+        (d / "spider.csv").write_text("\n".join([*lines, "bad"][: 5 if b == 1 else 4]) + "\n", encoding="utf-8")
+        os.utime(d / "spider.csv", (1_600_000_000 + b * 10,) * 2)
+    by_stream, by_batch, rejects = (str(tmp_path / n) for n in ("stream", "batch", "rejects"))
+    streams.stream_load_lake(spark, str(lake), by_stream, str(tmp_path / "ckpt"), files_per_batch=1, header="skip_first").awaitTermination()
+    for _ in range(2):
+        refresh.load_lake_into_store(spark, str(lake), by_batch, rejects_root=rejects, header="skip_first")
+    got, expected = (bag(tables.read_table_version(spark, p, STORE).collect()) for p in (by_stream, by_batch))
+    assert got == expected and sum(got.values()) == 11
+    assert tables.read_table_version(spark, rejects).count() == 1
+
+
+def test_history_goes_on_after_a_stop_between_its_two_writes(spark, tmp_path):
+    rows = _obs(n=300, seed=3)
+    store, hist, state = (str(tmp_path / n) for n in ("store", "hist", "state"))
+    tables.append(spark.createDataFrame(rows[:100], STORE), store)
+    refresh.rebuild_history(spark, store, RULES, hist, state_root=state)
+    before = tables.read_table_version(spark, state, LINK_STATE)
+    tables.append(spark.createDataFrame(rows[100:200], STORE), store)
+    refresh.extend_history(spark, store, RULES, hist, state)
+    tables.replace(before, state)  # as if the run had stopped before it saved the totals
+    assert refresh.extend_history(spark, store, RULES, hist, state).count() == 0
+    tables.replace(before, state)
+    tables.append(spark.createDataFrame(rows[200:], STORE), store)
+    refresh.extend_history(spark, store, RULES, hist, state)
+    expected = bag(marts.price_history(spark.createDataFrame(rows, STORE), RULES).collect())
+    assert bag(tables.read_table_version(spark, hist, HISTORY).collect()) == expected
