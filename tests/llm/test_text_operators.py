@@ -37,6 +37,16 @@ def test_chains_of_copies_are_one_component(spark, odd_docs):
     assert {r.component_id for r in parity_join.near_duplicates(docs, 3, 90).collect()} == {5}
 
 
+def test_long_texts_at_the_least_similarity_are_linked(spark, odd_docs):
+    rows = []
+    for i in range(0, 80, 2):  # pairs of 1996 shingles each, of which 1775 or 1766 are common: 0.801 and 0.793
+        own = [f"w{i}x{k}" for k in range(2000)]
+        new = 221 if i % 4 else 230
+        rows += [(i, " ".join(own)), (i + 1, " ".join([*own[:-new], *["new" + w for w in own[-new:]]]))]
+    found = parity_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 1 if i % 4 == 3 else i for i, _ in rows}
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizer_path, tmp_path):
     path = str(tmp_path / "files")
     token_files.write_token_files(odd_docs, path, tokenizer_path, file_tokens=500)
