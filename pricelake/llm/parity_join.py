@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.graph import components
+from pricelake.llm.graph import components, roots
 from pricelake.llm.stage import staged
 from pricelake.llm.text import mix, shingle_sets
 
@@ -137,7 +137,7 @@ def _mark(ids: DataFrame) -> np.ndarray:
 
 
 def _links(rows: DataFrame, pairs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough.
+    """The rows of `pairs` (a, b and more) whose whole sets are similar enough.
 
     Sets are made again from the texts, in the tasks that read them, for
     marked documents only. So texts are never shuffled, and sets once for each side.
@@ -157,7 +157,7 @@ def _links(rows: DataFrame, pairs: DataFrame, n_words: int, percent: int) -> Dat
     a = found.filter("is_a").select(F.col("id").alias("a"), F.col("found").alias("x"))
     b = found.filter("is_b").select(F.col("id").alias("b"), F.col("found").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(b, "b").join(a, "a").filter((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
+    return pairs.join(b, "b").join(a, "a").filter((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select(pairs.columns).distinct()
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,12 +194,16 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     pairs = pairs.join(a, "a").join(b, "b").filter(_similar_enough("_a", "_b", percent)).select("a", "b")
     near = staged(_links(rows, staged(pairs, "pivot-pairs"), n_words, percent), "pivot-links")
 
-    grouped = shared.select("key", "id").join(components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # A pivot is smaller than its documents and each has one at most, so these links are a forest.
+    trees = roots(near.select(F.col("b").alias("id"), F.col("a").alias("parent")))
+    grouped = shared.select("key", "id").join(trees, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rest = staged(grouped.join(mixed, "key").join(small, "id"), "mixed-bands")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _similar_enough("x", "y", percent)
-    pairs = rest.alias("x").join(rest.alias("y"), meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    groups = components(near.unionAll(_links(rows, staged(pairs, "mixed-pairs"), n_words, percent)))
+    pairs = rest.alias("x").join(rest.alias("y"), meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), F.col("x.component").alias("low"), F.col("y.component").alias("high")).distinct()
+    joined = components(_links(rows, staged(pairs, "mixed-pairs"), n_words, percent).select(F.col("low").alias("a"), F.col("high").alias("b")))
+    groups = trees.join(joined.select(F.col("id").alias("component"), F.col("component").alias("least")), "component", "left")
+    groups = groups.select("id", F.coalesce("least", "component").alias("component")).unionAll(joined)
 
     out = sketches.select("id", "n", "p0", "p1").join(firsts, ["n", "p0", "p1"], "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("id")).alias("component_id"))
