@@ -1,16 +1,20 @@
 """Price text and money arithmetic.
 
-Prices are handled as exact integer cents wherever a result is defined
+Prices are handled as exact whole cents of up to 38 digits wherever a result is defined
 (sums, averages, extremes); doubles appear only on output. Averages round
-half up to the cent from the exact integer sum, so results do not depend
+half up to the cent from the exact sum, so results do not depend
 on the order in which partial sums meet.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Type of amounts in cents and of their sums; beyond it Spark reports an overflow.
+CENTS = "decimal(38,0)"
 # A plain price: digits, optionally a dot and one or two decimals.
 PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # The three scraped spellings: '1899.90', '1899,90', '1.899.90', '1.899,90'.
@@ -26,33 +30,34 @@ def is_plain_price(valor) -> Column:
     return F.coalesce(F.trim(_col(valor)).rlike(PLAIN_PRICE), F.lit(False))
 
 
-def _plain_decimal(valor) -> Column:
-    return F.trim(_col(valor)).try_cast("decimal(38,2)")
+def plain_cents(valor) -> Column:
+    """Exact price in cents of a text known to be a plain price."""
+    return (F.trim(_col(valor)).cast("decimal(38,2)") * F.lit(100)).cast(CENTS)
 
 
 def price_cents(valor) -> Column:
-    """Exact price in integer cents; null when the text is not a plain price."""
-    return F.when(is_plain_price(valor), (_plain_decimal(valor) * F.lit(100)).try_cast("bigint"))
+    """Exact price in cents; null when the text is not a plain price."""
+    return F.when(is_plain_price(valor), plain_cents(valor))
 
 
 def parse_price(valor) -> Column:
     """Decimal value of a plain price as a double; null for any other text."""
-    return F.when(is_plain_price(valor), _plain_decimal(valor).cast("double"))
+    return F.when(is_plain_price(valor), F.trim(_col(valor)).cast("double"))
 
 
 def cents_to_double(cents) -> Column:
-    """Integer cents to the nearest double of the decimal amount."""
-    return (_col(cents).cast("decimal(22,0)") / F.lit(100)).cast("double")
+    """Cents to the nearest double of the decimal amount."""
+    return (_col(cents).cast(CENTS) * F.lit(Decimal("0.01"))).cast("double")
 
 
 def avg_half_up(sum_cents, n) -> Column:
-    """Average of integer cents rounded half up to the cent, as a double.
+    """Average of cents rounded half up to the cent, as a double.
 
-    (2*sum + n) div (2*n) equals floor(sum/n + 1/2) for non-negative sums;
-    null when there is nothing to average.
+    (2*sum + n) divided by 2*n without its remainder equals floor(sum/n + 1/2)
+    for non-negative sums; null when there is nothing to average.
     """
-    s, c = _col(sum_cents).cast("long"), _col(n).cast("long")
-    return F.when(c > 0, cents_to_double(F.call_function("div", s * 2 + c, c * 2)))
+    twice, parts = _col(sum_cents).cast(CENTS) * 2 + _col(n), _col(n).cast("decimal(19,0)") * 2
+    return F.when(_col(n) > 0, cents_to_double((twice - twice % parts) / parts))
 
 
 def normalize_price(valor) -> Column:

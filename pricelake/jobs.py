@@ -3,7 +3,11 @@
 Each function takes a session and a folder holding ``price_obs``,
 ``product_rules``, ``mart_snapshot_prev``, ``captured_pages``,
 ``watchlist``, ``shop_sites`` and ``lake_lines`` as ``<name>.parquet``,
-and returns a lazy DataFrame. They read the whole tables.
+and returns a DataFrame. They read the whole tables. ``price_snapshot``,
+``upsert_snapshot_job``, ``price_history``, ``mart_rejects`` and
+``collect_observations`` store what they return, and their rejects beside it,
+in a new catalog below the session's checkpoint folder; to keep a catalog of
+your own up to date, use ``pricelake.plans.refresh``.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ from pricelake.functions.times import format_display_time as display_col
 from pricelake.functions.times import format_iso_time as iso_col
 from pricelake.operators import stats
 from pricelake.operators.classify import classify_product as classify
-from pricelake.operators.merge import update_matched, upsert_snapshot
-from pricelake.plans import marts
+from pricelake.operators.merge import update_matched
+from pricelake.plans import marts, refresh
+from pricelake.session import scratch_path
+from pricelake.sources import store as tables
 from pricelake.sources.tables import read_table
 
 
@@ -74,8 +80,10 @@ def classify_product(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mart_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Store rows the marts cannot use, with the reason."""
-    return stats.mart_rejects(_store(spark, d))
+    """Store rows the marts cannot use, with the reason, as stored next to the marts."""
+    rejects = f"{scratch_path(spark, 'catalog')}/rejects/marts"
+    tables.replace(stats.mart_rejects(_store(spark, d)), rejects)
+    return tables.read_table_version(spark, rejects)
 
 
 def key_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -123,8 +131,10 @@ def round_money(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, d: str) -> DataFrame:
-    """History mart over the whole store."""
-    return marts.price_history(_store(spark, d), _rules(spark, d))
+    """History mart over the whole store, as stored."""
+    catalog = scratch_path(spark, "catalog")
+    return refresh.rebuild_history(spark, _store(spark, d), _rules(spark, d), refresh.path_of(catalog, refresh.HISTORY_TABLE),
+                                   rejects_root=f"{catalog}/rejects/marts")
 
 
 def price_history_float(spark: SparkSession, d: str) -> DataFrame:
@@ -133,8 +143,10 @@ def price_history_float(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    """Snapshot mart merged into the stored prior snapshot."""
-    return marts.price_snapshot(_store(spark, d), _rules(spark, d), _prior(spark, d))
+    """Snapshot mart merged into the prior snapshot, as stored."""
+    catalog = scratch_path(spark, "catalog")
+    return refresh.refresh_snapshot(spark, _store(spark, d), _rules(spark, d), refresh.path_of(catalog, refresh.SNAPSHOT_TABLE),
+                                    rejects_root=f"{catalog}/rejects/marts", prior=_prior(spark, d))
 
 
 def price_snapshot_by_time(spark: SparkSession, d: str) -> DataFrame:
@@ -148,9 +160,9 @@ def price_snapshot_float(spark: SparkSession, d: str) -> DataFrame:
 
 
 def upsert_snapshot_job(spark: SparkSession, d: str) -> DataFrame:
-    """Fresh product rows merged into the stored snapshot."""
-    fresh = marts.fresh_snapshot(_store(spark, d), _rules(spark, d))
-    return upsert_snapshot(_prior(spark, d), fresh)
+    """Fresh product rows merged into the prior snapshot and stored as its new version."""
+    root = refresh.path_of(scratch_path(spark, "catalog"), refresh.SNAPSHOT_TABLE)
+    return refresh.refresh_snapshot(spark, _store(spark, d), _rules(spark, d), root, prior=_prior(spark, d))
 
 
 def update_matched_latest(spark: SparkSession, d: str) -> DataFrame:
@@ -237,10 +249,10 @@ def scan_watched_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def collect_observations(spark: SparkSession, d: str) -> DataFrame:
-    """Observations of watched pages, ready for the lake."""
-    from pricelake.operators.extract import collect_observations as collect
-
-    return collect(_pages(spark, d), _watchlist(spark, d), _shops(spark, d))
+    """Observations of watched pages, as appended to a lake."""
+    catalog = scratch_path(spark, "catalog")
+    return refresh.collect_into_lake(spark, _pages(spark, d), _watchlist(spark, d), _shops(spark, d), f"{catalog}/lake",
+                                     rejects_root=f"{catalog}/rejects/pages")[0]
 
 
 def watchlist_unpriced(spark: SparkSession, d: str) -> DataFrame:

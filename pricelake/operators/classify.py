@@ -1,7 +1,7 @@
 """Ordered substring rules: product classification and shop tagging.
 
 Rule tables are configuration, not data: a handful of rows that do not
-grow with the observations. They are read once (their size checked) and
+grow with the observations. They are read once and
 turned into one CASE expression, so classifying a row costs a few
 literal substring tests inside generated code, with no join or shuffle.
 """
@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_PRODUCT = "Outro Produto"
-# Rule tables larger than this are refused as configuration.
-MAX_RULES = 10_000
 
 
 def _col(c) -> Column:
@@ -29,9 +27,6 @@ def load_rules(rules, order: str, fields: Sequence[str]) -> list[tuple]:
     out as (order, *fields).
     """
     if isinstance(rules, DataFrame):
-        n = rules.count()
-        if n > MAX_RULES:
-            raise ValueError(f"rule table has {n} rows; more than {MAX_RULES} is not configuration")
         rows = rules.select(order, *fields).orderBy(order).collect()
         return [tuple(r[f] for f in fields) for r in rows]
     keyed = []

@@ -163,24 +163,25 @@ def collected_price(site: Column, collector: Column, whole: Column, cents: Colum
     return F.when(w.isNotNull() & c.isNotNull(), F.concat(w, F.lit("."), c))
 
 
-def collect_observations(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:
-    """Observations of watched pages ready for the lake: page_id, site, link, data, hora, valor."""
+def judge_watched(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:
+    """Every watched page as an observation, with a ``reason`` where it gives none.
+
+    Columns: page_id, site, link, data, hora, valor, and reason: null,
+    'unknown_site' or 'no_price'.
+    """
     p = page_parts(scan_watched_pages(pages, watchlist), shops)
     data, hora = capture_stamp("fetched_at")
     valor = collected_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents"))
     out = p.select(
         "page_id", "site", F.col("url").alias("link"), data.alias("data"), hora.alias("hora"), valor.alias("valor")
     )
-    return keep_rows(out, (F.col("site") != "") & F.col("valor").isNotNull())
+    reason = F.when(F.col("site") == "", F.lit("unknown_site")).when(F.col("valor").isNull(), F.lit("no_price"))
+    return out.withColumn("reason", reason)
 
 
-def watched_rejects(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:
-    """Watched pages that give no observation, with 'unknown_site' or 'no_price'."""
-    p = page_parts(scan_watched_pages(pages, watchlist), shops)
-    valor = collected_price(F.col("site"), F.col("collector"), F.col("whole"), F.col("cents"))
-    reason = F.when(F.col("site") == "", F.lit("unknown_site")).when(valor.isNull(), F.lit("no_price"))
-    out = p.select("page_id", reason.alias("reason"))
-    return keep_rows(out, F.col("reason").isNotNull())
+def collect_observations(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:
+    """Observations of watched pages ready for the lake: page_id, site, link, data, hora, valor."""
+    return keep_rows(judge_watched(pages, watchlist, shops), F.col("reason").isNull()).drop("reason")
 
 
 def watchlist_unpriced(pages: DataFrame, watchlist: DataFrame, shops) -> DataFrame:

@@ -1,6 +1,6 @@
 """Price statistics per link: all-time, running and as-of.
 
-All exact statistics are computed on integer cents, so they are
+All exact statistics are computed on whole cents, so they are
 associative and can be split freely across tasks:
 
 * ``link_totals`` is a plain group-by with map-side partial aggregation;
@@ -20,43 +20,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import avg_half_up, cents_to_double, is_plain_price, price_cents, round_money
+from pricelake.functions.prices import CENTS, avg_half_up, cents_to_double, is_plain_price, plain_cents, round_money
 from pricelake.functions.times import valid_time
 
 # Width of the id ranges that split one link's history across tasks.
 DEFAULT_CHUNK_IDS = 1 << 18
 
 
-def with_cents(store: DataFrame, valor: str = "valor") -> DataFrame:
-    """Store rows with their exact price in cents (null when not a plain price)."""
-    return store.withColumn("cents", price_cents(valor))
-
-
 def valid_observations(store: DataFrame) -> DataFrame:
     """Rows the marts can use: a plain price and date/time of three parts each.
 
-    The regex test runs in the filter and the cents are computed once after
-    it (a price too long for 18 digits has no cents and is dropped too).
+    The regex test runs in the filter and the cents are computed once after it.
     """
-    valid = store.where(is_plain_price("valor") & valid_time("data", "hora"))
-    cents = (F.trim(F.col("valor")).try_cast("decimal(20,2)") * F.lit(100)).try_cast("bigint")
-    return valid.withColumn("cents", cents).where(F.col("cents").isNotNull())
+    return store.where(is_plain_price("valor") & valid_time("data", "hora")).withColumn("cents", plain_cents("valor"))
 
 
 def mart_rejects(store: DataFrame) -> DataFrame:
     """Store rows the marts cannot use, with 'bad_price' or 'bad_time'."""
-    s = with_cents(store)
     reason = (
-        F.when(F.col("cents").isNull(), F.lit("bad_price"))
+        F.when(~is_plain_price("valor"), F.lit("bad_price"))
         .when(~valid_time("data", "hora"), F.lit("bad_time"))
     )
-    return s.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return store.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def link_totals(valid: DataFrame, key: str = "link", value: str = "cents") -> DataFrame:
-    """Per key: n, sum_cents, min_cents, max_cents (partial aggregation before the shuffle)."""
-    v = F.col(value)
-    return valid.groupBy(key).agg(
+def link_totals(valid: DataFrame, *keys: str) -> DataFrame:
+    """Per link (or other keys): n, sum_cents, min_cents, max_cents (partial aggregation before the shuffle)."""
+    v = F.col("cents")
+    return valid.groupBy(*keys or ["link"]).agg(
         F.count(v).alias("n"),
         F.sum(v).alias("sum_cents"),
         F.min(v).alias("min_cents"),
@@ -91,7 +82,7 @@ def running_totals(rows: DataFrame, key="link", order="id", value: str = "cents"
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
-    v = F.col(value)
+    v = F.col(value).cast(CENTS)
     r = rows.withColumn("_chunk", F.floor(F.col(orders[0]) / F.lit(chunk_ids)).cast("long"))
 
     per_chunk = r.groupBy(*keys, "_chunk").agg(
@@ -103,9 +94,9 @@ def running_totals(rows: DataFrame, key="link", order="id", value: str = "cents"
                 *keys,
                 F.lit(None).cast("long").alias("_chunk"),
                 F.col("n").cast("long").alias("_cn"),
-                F.col("sum_cents").cast("long").alias("_cs"),
-                F.col("min_cents").cast("long").alias("_cl"),
-                F.col("max_cents").cast("long").alias("_ch"),
+                F.col("sum_cents").cast(CENTS).alias("_cs"),
+                F.col("min_cents").cast(CENTS).alias("_cl"),
+                F.col("max_cents").cast(CENTS).alias("_ch"),
             )
         )
     before = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc_nulls_first()).rowsBetween(
@@ -135,7 +126,7 @@ def running_totals(rows: DataFrame, key="link", order="id", value: str = "cents"
     return out.select(
         *[c for c in rows.columns],
         n.alias("n"),
-        F.when(n > 0, F.coalesce("_ps", F.lit(0)) + F.coalesce("_rs", F.lit(0))).cast("long").alias("sum_cents"),
+        F.when(n > 0, F.coalesce("_ps", F.lit(0)) + F.coalesce("_rs", F.lit(0))).cast(CENTS).alias("sum_cents"),
         F.least("_pl", "_rl").alias("min_cents"),
         F.greatest("_ph", "_rh").alias("max_cents"),
     )
@@ -154,7 +145,7 @@ def stats_as_of(probes: DataFrame, valid: DataFrame, chunk_ids: int = DEFAULT_CH
     so an observation counts for a probe of the same id. No rows: 0, 0, 0.
     """
     both = valid.select("id", "link", "cents", F.lit(0).alias("_probe")).unionByName(
-        probes.select("id", "link", F.lit(None).cast("long").alias("cents"), F.lit(1).alias("_probe"))
+        probes.select("id", "link", F.lit(None).cast(CENTS).alias("cents"), F.lit(1).alias("_probe"))
     )
     t = running_totals(both, order=["id", "_probe"], chunk_ids=chunk_ids).where(F.col("_probe") == 1)
     return t.select("id", *zeroed_stats_columns())
@@ -169,15 +160,22 @@ def zeroed_stats_columns() -> list[Column]:
     ]
 
 
-def attach_link_stats(valid: DataFrame) -> DataFrame:
+def attach_link_stats(valid: DataFrame, chunk_ids: int = DEFAULT_CHUNK_IDS) -> DataFrame:
     """Each valid row with the all-time statistics of its exact link (later rows included).
 
-    An equi-join to the per-link aggregate; a hot link makes one skewed
-    join partition, which adaptive execution splits.
+    Totals are taken per (link, id range), summed over each link's ranges
+    and joined back on both, so that a hot link is spread over many tasks.
     """
-    return valid.select("id", "link").join(link_stats(valid), "link").select(
-        "id", "min_valor", "avg_valor", "max_valor"
+    rows = valid.select("id", "link", "cents", F.floor(F.col("id") / F.lit(chunk_ids)).cast("long").alias("_chunk"))
+    link = Window.partitionBy("link")
+    totals = link_totals(rows, "link", "_chunk").select(
+        "link", "_chunk",
+        F.sum("n").over(link).alias("n"),
+        F.sum("sum_cents").over(link).alias("sum_cents"),
+        F.min("min_cents").over(link).alias("min_cents"),
+        F.max("max_cents").over(link).alias("max_cents"),
     )
+    return rows.join(totals, ["link", "_chunk"]).select("id", *stats_columns())
 
 
 def latest_per_link(valid: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def price_history(store: DataFrame, rules, rounding: str = EXACT,
                   chunk_ids: int = DEFAULT_CHUNK_IDS) -> DataFrame:
     """History mart over a whole store.
 
-    ``rounding='exact'`` averages integer cents, half up; ``'float'`` is
+    ``rounding='exact'`` averages whole cents, half up; ``'float'`` is
     the legacy sequential double average rounded like Python's round.
     """
     valid = classify_product(valid_observations(store), rules).select(
@@ -91,7 +91,7 @@ def history_increment(store: DataFrame, rules, state: DataFrame, written_id: int
     fresh = fresh.unionByName(state.select(*[f.name for f in LINK_STATE.fields]))
     new_state = fresh.groupBy("link").agg(
         F.sum("n").cast("long").alias("n"),
-        F.sum("sum_cents").cast("long").alias("sum_cents"),
+        F.sum("sum_cents").alias("sum_cents"),
         F.min("min_cents").alias("min_cents"),
         F.max("max_cents").alias("max_cents"),
         F.max("upto_id").alias("upto_id"),
@@ -104,7 +104,7 @@ def link_state(store: DataFrame, upto_id: int | None = None) -> DataFrame:
     rows = store if upto_id is None else store.where(F.col("id") <= F.lit(upto_id))
     return valid_observations(rows).groupBy("link").agg(
         F.count("cents").alias("n"),
-        F.sum("cents").cast("long").alias("sum_cents"),
+        F.sum("cents").alias("sum_cents"),
         F.min("cents").alias("min_cents"),
         F.max("cents").alias("max_cents"),
         F.max("id").alias("upto_id"),
@@ -221,7 +221,7 @@ def product_daily_range(store: DataFrame, rules) -> DataFrame:
 def price_drops(store: DataFrame, drop_percent: int = 10, chunk_ids: int = DEFAULT_CHUNK_IDS) -> DataFrame:
     """Observations priced at least ``drop_percent``% below the average of their link's earlier prices.
 
-    The test is exact on integer cents: price * n * 100 <= sum * (100 - p),
+    The test is exact on whole cents: price * n * 100 <= sum * (100 - p),
     with n and sum over the link's valid rows of lower id. Uses the same
     chunked running scan as the history, so a hot link is split.
     """

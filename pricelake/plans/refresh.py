@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.extract import collect_observations, watched_rejects
+from pricelake.operators.extract import judge_watched
 from pricelake.plans import load as load_plan
 from pricelake.plans import marts
 from pricelake.operators.stats import mart_rejects
 from pricelake.schemas import HISTORY, LINK_STATE, SNAPSHOT, STORE
+from pricelake.session import scratch_path
 from pricelake.sources import store as tables
 from pricelake.sources.lake import append_lake, parse_lines, read_lines
 
@@ -45,8 +46,9 @@ def ensure_tables(spark: SparkSession, catalog: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table_version(spark, root, STORE)
+def read_store(spark: SparkSession, store: str | DataFrame) -> DataFrame:
+    """The observation store, given as its table's folder or as a DataFrame."""
+    return store if isinstance(store, DataFrame) else tables.read_table_version(spark, store, STORE)
 
 
 def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, rejects_root: str | None = None,
@@ -69,7 +71,7 @@ def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, reject
     return spark.read.schema(STORE).parquet(batch)
 
 
-def rebuild_history(spark: SparkSession, store_root: str, rules, history_root: str, mode: str = "replace",
+def rebuild_history(spark: SparkSession, store: str | DataFrame, rules, history_root: str, mode: str = "replace",
                     rounding: str = marts.EXACT, rejects_root: str | None = None,
                     state_root: str | None = None) -> DataFrame:
     """Build the history mart from the whole store.
@@ -78,7 +80,7 @@ def rebuild_history(spark: SparkSession, store_root: str, rules, history_root: s
     adds every row again, as the legacy job did on each run. With
     ``state_root`` the per-link totals are saved for ``extend_history``.
     """
-    store = read_store(spark, store_root)
+    store = read_store(spark, store)
     hist = marts.price_history(store, rules, rounding=rounding)
     if mode == "append":
         tables.append(hist, history_root)
@@ -106,33 +108,42 @@ def extend_history(spark: SparkSession, store_root: str, rules, history_root: st
     return spark.read.schema(HISTORY).parquet(batch)
 
 
-def refresh_snapshot(spark: SparkSession, store_root: str, rules, snapshot_root: str,
+def refresh_snapshot(spark: SparkSession, store: str | DataFrame, rules, snapshot_root: str,
                      by_time: bool = False, rounding: str = marts.EXACT,
-                     rejects_root: str | None = None) -> DataFrame:
+                     rejects_root: str | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Upsert the current store into the snapshot mart as its new version; returns it.
 
-    Store rows the mart cannot use are written to ``rejects_root`` when given.
+    ``prior`` takes the place of the table's last version, for a snapshot
+    that was kept elsewhere until now. Store rows the mart cannot use are
+    written to ``rejects_root`` when given.
     """
-    store = read_store(spark, store_root)
+    store = read_store(spark, store)
     if rejects_root is not None:
         tables.replace(mart_rejects(store), rejects_root)
-    prior = tables.read_table_version(spark, snapshot_root, SNAPSHOT)
+    if prior is None:
+        prior = tables.read_table_version(spark, snapshot_root, SNAPSHOT)
     snap = marts.price_snapshot(store, rules, prior, by_time=by_time, rounding=rounding)
     folder = tables.replace(snap, snapshot_root)
     return spark.read.option("recursiveFileLookup", "true").schema(SNAPSHOT).parquet(folder)
 
 
 def collect_into_lake(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, shops, lake: str,
-                      header: bool = False, rejects_root: str | None = None,
-                      single_object: bool = False) -> str:
-    """Append the observations of watched pages to the lake; returns the new batch folder."""
-    obs = collect_observations(pages, watchlist, shops)
-    if single_object:
-        obs = obs.orderBy("page_id")
-    folder = append_lake(obs, lake, header=header, single_object=single_object)
+                      header: bool = False, rejects_root: str | None = None) -> tuple[DataFrame, str]:
+    """Append the observations of watched pages to the lake as one batch, in page order.
+
+    Each page is parsed once into a scratch table, from which the lake's
+    objects and the rejects (page_id, reason) are written. Returns the
+    observations with their page ids, and the new batch folder.
+    """
+    path = scratch_path(spark, "judged-pages")
+    judged = judge_watched(pages, watchlist, shops)
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    obs = judged.where(F.col("reason").isNull()).drop("reason")
+    folder = append_lake(obs.orderBy("page_id"), lake, header=header)
     if rejects_root is not None:
-        tables.append(watched_rejects(pages, watchlist, shops), rejects_root)
-    return folder
+        tables.append(judged.where(F.col("reason").isNotNull()).select("page_id", "reason"), rejects_root)
+    return obs, folder
 
 
 def refresh_all(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, shops, rules, lake: str,
@@ -143,7 +154,7 @@ def refresh_all(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, sho
     """
     ensure_tables(spark, catalog)
     rejects = path_of(catalog, "rejects")
-    collect_into_lake(spark, pages, watchlist, shops, lake, rejects_root=f"{rejects}/pages", single_object=True)
+    collect_into_lake(spark, pages, watchlist, shops, lake, rejects_root=f"{rejects}/pages")
     load_lake_into_store(spark, lake, path_of(catalog, STORE_TABLE), rejects_root=f"{rejects}/lake")
     snap = refresh_snapshot(spark, path_of(catalog, STORE_TABLE), rules, path_of(catalog, SNAPSHOT_TABLE))
     rebuild_history(spark, path_of(catalog, STORE_TABLE), rules, path_of(catalog, HISTORY_TABLE),

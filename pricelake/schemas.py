@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BooleanType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -58,9 +59,9 @@ LINK_STATE = StructType(
     [
         StructField("link", StringType()),
         StructField("n", LongType()),
-        StructField("sum_cents", LongType()),
-        StructField("min_cents", LongType()),
-        StructField("max_cents", LongType()),
+        StructField("sum_cents", DecimalType(38, 0)),
+        StructField("min_cents", DecimalType(38, 0)),
+        StructField("max_cents", DecimalType(38, 0)),
         StructField("upto_id", LongType()),
     ]
 )

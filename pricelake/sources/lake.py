@@ -160,8 +160,7 @@ def next_batch_name(existing: list[str]) -> str:
     return top + "-00000001"
 
 
-def append_lake(df: DataFrame, path: str, header: bool = False, batch: str | None = None,
-                single_object: bool = False) -> str:
+def append_lake(df: DataFrame, path: str, header: bool = False, batch: str | None = None) -> str:
     """Append observations as new CSV objects in a new batch folder; return its path.
 
     Fields are written untrimmed and quoted when they hold a comma, quote
@@ -175,8 +174,6 @@ def append_lake(df: DataFrame, path: str, header: bool = False, batch: str | Non
     name = batch or next_batch_name(fs.list_names(spark, path))
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     out = df.select(*[F.col(c).cast("string") for c in OBSERVATION_FIELDS])
-    if single_object:
-        out = out.coalesce(1)
     (
         out.write.mode("errorifexists")
         .option("header", "true" if header else "false")

@@ -26,7 +26,7 @@ from pricelake.sources import store as tables
 from pricelake.sources.lake import number_lines, parse_lines
 
 PRODUCT_STATE = (
-    "produto string, last struct<id: bigint, link: string, cents: bigint, data: string, hora: string>, "
+    "produto string, last struct<id: bigint, link: string, cents: decimal(38,0), data: string, hora: string>, "
     "first_id bigint"
 )
 
@@ -127,7 +127,7 @@ def merge_link_state(old: DataFrame, batch_valid: DataFrame) -> DataFrame:
     """Per link: totals of valid values over old state and a new batch."""
     fresh = batch_valid.groupBy("link").agg(
         F.count("cents").alias("n"),
-        F.sum("cents").cast("long").alias("sum_cents"),
+        F.sum("cents").alias("sum_cents"),
         F.min("cents").alias("min_cents"),
         F.max("cents").alias("max_cents"),
         F.max("id").alias("upto_id"),
@@ -135,7 +135,7 @@ def merge_link_state(old: DataFrame, batch_valid: DataFrame) -> DataFrame:
     both = old.select(*[f.name for f in LINK_STATE.fields]).unionByName(fresh)
     return both.groupBy("link").agg(
         F.sum("n").cast("long").alias("n"),
-        F.sum("sum_cents").cast("long").alias("sum_cents"),
+        F.sum("sum_cents").alias("sum_cents"),
         F.min("min_cents").alias("min_cents"),
         F.max("max_cents").alias("max_cents"),
         F.max("upto_id").alias("upto_id"),

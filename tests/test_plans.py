@@ -3,13 +3,37 @@
 import pytest
 
 from pricelake import jobs
+from pricelake.operators import extract, stats
+from pricelake.plans import marts
+from pricelake.sources.tables import read_table
+
+
+def _tables(spark, d, *names):
+    return [read_table(spark, d, n) for n in names]
+
+
+def mart_rejects(spark, d):
+    return stats.mart_rejects(*_tables(spark, d, "price_obs"))
+
+
+def price_history(spark, d):
+    return marts.price_history(*_tables(spark, d, "price_obs", "product_rules"))
+
+
+def price_snapshot(spark, d):
+    return marts.price_snapshot(*_tables(spark, d, "price_obs", "product_rules", "mart_snapshot_prev"))
+
+
+def judge_watched(spark, d):
+    return extract.judge_watched(*_tables(spark, d, "captured_pages", "watchlist", "shop_sites"))
+
 
 JOBS = [
-    jobs.parse_price, jobs.normalize_price, jobs.classify_product, jobs.mart_rejects, jobs.key_counts,
+    jobs.parse_price, jobs.normalize_price, jobs.classify_product, mart_rejects, jobs.key_counts,
     jobs.link_stats, jobs.running_stats, jobs.stats_as_of, jobs.attach_link_stats, jobs.latest_per_link,
-    jobs.latest_per_product, jobs.round_money, jobs.price_history, jobs.price_history_float, jobs.price_snapshot,
+    jobs.latest_per_product, jobs.round_money, price_history, jobs.price_history_float, price_snapshot,
     jobs.price_snapshot_by_time, jobs.update_matched_latest, jobs.tag_site, jobs.extract_class_text,
-    jobs.to_observations, jobs.collect_rejects, jobs.scan_watched_pages, jobs.collect_observations,
+    jobs.to_observations, jobs.collect_rejects, jobs.scan_watched_pages, judge_watched,
     jobs.watchlist_unpriced, jobs.product_daily_range, jobs.price_drops,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF",
@@ -28,7 +52,7 @@ def test_plan_is_jvm_side_without_all_pairs(spark, sf01, job):
 
 
 def test_history_windows_are_partitioned(spark, sf01):
-    plan = _plan(jobs.price_history(spark, sf01))
+    plan = _plan(price_history(spark, sf01))
     windows = [line for line in plan.split("\n") if "Window [" in line]
     assert windows and all("windowspecdefinition(link" in w for w in windows)
 
