@@ -29,17 +29,20 @@ def upsert_snapshot(target: DataFrame, source: DataFrame, order: str = "first_id
     text) keeps the target's id (the lowest, if several) and takes all five
     source values, nulls included. Other source products get ids after the
     target's largest, in ``order``. Target rows without a source row stay.
+    One full join, so the source (an aggregate of the whole store) is computed once.
     """
-    tid = target.where(F.col("produto").isNotNull()).groupBy("produto").agg(F.min("id").alias("_tid"))
-    src = source.join(tid, "produto", "left")
-    start = max_id(target)
-    rank = Window.orderBy(F.col(order), F.col("produto"))
-    matched = src.where(F.col("_tid").isNotNull()).select(F.col("_tid").alias("id"), "produto", *_VALUES)
-    inserted = src.where(F.col("_tid").isNull()).select(
-        (F.lit(start) + F.row_number().over(rank)).cast("long").alias("id"), "produto", *_VALUES
+    own = Window.partitionBy("produto").orderBy(F.col("id").asc_nulls_last())
+    old = target.select(*SNAPSHOT_COLUMNS, F.row_number().over(own).alias("_nth"))
+    new = source.select(F.col("produto").alias("_produto"), F.struct(*_VALUES).alias("_new"), F.col(order).alias("_order"))
+    both = old.join(new, F.col("produto") == F.col("_produto"), "full")
+    both = both.where(F.col("_new").isNull() | F.col("_nth").isNull() | (F.col("_nth") == 1))
+    # Products without an old row come first in this order, so their numbers start at 1.
+    rank = F.row_number().over(Window.orderBy(F.col("_nth").isNotNull(), "_order", "_produto"))
+    return both.select(
+        F.when(F.col("_nth").isNull(), F.lit(max_id(target)) + rank).otherwise(F.col("id")).cast("long").alias("id"),
+        F.coalesce("produto", "_produto").alias("produto"),
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in _VALUES],
     )
-    kept = target.join(source.select("produto"), "produto", "left_anti").select(*SNAPSHOT_COLUMNS)
-    return matched.unionByName(inserted).unionByName(kept).select(*SNAPSHOT_COLUMNS)
 
 
 def update_matched(target: DataFrame, latest: DataFrame) -> DataFrame:
