@@ -47,9 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 words."""
+    """Pack the documents into sequences of 2048 words, no two of one id together; near duplicates are gone by now."""
     import_on_workers(spark)
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, cluster_col="doc_id")
 
 
 STAGES = [

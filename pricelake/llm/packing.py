@@ -9,9 +9,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from pricelake.llm.parity_join import near_duplicates
 from pricelake.llm.text import runs, text_bytes, words
 
 #: Bits of a sequence's maps of sources and duplicate clusters. Two that
@@ -38,13 +40,15 @@ class Packer:
         self.open: dict[int, _Sequence] = {}
         self.made = 0
 
-    def add(self, size: int, source: int, cluster: int, piece: tuple) -> None:
+    def add(self, size: int, source: int, clusters: list[int], piece: tuple) -> None:
         """Put a piece into the tightest sequence that has room and no conflict, or into a new one."""
-        source_bit, cluster_bit = 1 << source % SOURCE_BITS, 1 << cluster % CLUSTER_BITS
+        source_bit, cluster_bits = 1 << source % SOURCE_BITS, 0
+        for cluster in clusters:
+            cluster_bits |= 1 << cluster % CLUSTER_BITS
         at = bisect_left(self.order, (size, -1))
         while at < len(self.order):
             found = self.open[self.order[at][1]]
-            if not (found.sources & source_bit or found.clusters & cluster_bit):
+            if not (found.sources & source_bit or found.clusters & cluster_bits):
                 number = self.order.pop(at)[1]
                 break
             at += 1
@@ -52,7 +56,7 @@ class Packer:
             number, self.made = self.made, self.made + 1
             found = self.open[number] = _Sequence(self.capacity)
         found.free -= size
-        found.clusters |= cluster_bit
+        found.clusters |= cluster_bits
         found.pieces.append(piece)
         found.words_of[source] = found.words_of.get(source, 0) + size
         if found.words_of[source] >= self.most:
@@ -67,14 +71,28 @@ class Packer:
         del self.order[:n]
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def _clustered(docs: DataFrame, key: Column, text: Column, source: Column, id_col: str, cluster_col: str | None) -> DataFrame:
+    """Rows of id, text, a hash of the source, and the hashes of all clusters that the row belongs to."""
+    equal = F.xxhash64(F.lower(text))
+    if cluster_col is not None:
+        own = F.when(F.col(cluster_col).isNotNull(), F.xxhash64(cluster_col))
+        return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(source).alias("source"), F.array_compact(F.array(equal, own)).alias("clusters"))
+    found = near_duplicates(docs.select(key.alias("key"), text.alias("text")), id_col="key").filter("key is not null")
+    found = found.groupBy("key").agg(F.collect_set(F.xxhash64("component_id")).alias("near"))
+    # A row without an id has no such cluster; a hash of its text spreads these rows over the tasks.
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(source).alias("source"), equal.alias("equal"), F.coalesce(key, equal).alias("key"))
+    return rows.join(found, "key", "left").select("id", "text", "source", F.concat(F.array("equal"), F.coalesce("near", F.array().cast("array<long>"))).alias("clusters"))
+
+
+def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most `capacity` words.
 
     Longer documents are cut: every full piece is a sequence, and the rest is
     packed. A sequence never holds two documents of equal text (letter case
-    aside), and takes no more from a source that fills `source_share` of it.
-    Tasks pack the rows that they read, largest first in each batch, without
-    a shuffle.
+    aside) or of one cluster, and takes no more from a source that fills
+    `source_share` of it. Clusters are the values of `cluster_col`, or else
+    the groups of near duplicates that share 80 % of their five-word shingles.
+    Tasks pack the rows that they read, largest first in each batch.
 
     Returns one row per sequence: sequence_id, n_words, doc_ids, first_words
     (where each piece begins in its document), sizes, and text (the pieces,
@@ -115,7 +133,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float =
             yield from rows(OPEN)
         yield from rows(0)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(source_col), F.xxhash64(F.lower(text_col)))
+    whole = isinstance(docs.schema[id_col].dataType, IntegralType)
+    key = F.col(id_col).cast("long") if whole else F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
+    rows = _clustered(docs, key, F.col(text_col), F.col(source_col), id_col, cluster_col)
     names = ["sequence_id", "n_words", "doc_ids", "first_words", "sizes", "text"]
     kind = rows.schema["id"].dataType.simpleString()
     arrow = {"long": pa.int64(), "string": pa.string(), "array<long>": pa.list_(pa.int64())}

@@ -130,6 +130,24 @@ def test_packing_keeps_every_word_and_no_conflict(odd_docs):
         assert len({texts[i] for i in r.doc_ids}) == len(r.doc_ids)
 
 
+def test_near_copies_are_packed_apart(spark, odd_docs):
+    base = [f"w{i}" for i in range(40)]
+    copies = [(i, " ".join([*base[:-1], f"end{i}"]), f"s{i}") for i in range(6)]  # 35 of 37 shingles are common
+    others = [(i, " ".join(f"d{i}x{k}" for k in range(40)), f"s{i}") for i in range(6, 12)]
+    docs = spark.createDataFrame([*copies, *others], "doc_id long, text string, source string").coalesce(1)
+    for named in (docs, docs.withColumn("doc_id", F.concat(F.lit("d"), F.format_string("%02d", "doc_id")))):
+        found = [[int(str(i).lstrip("d")) for i in r.doc_ids] for r in packing.pack_documents(named, capacity=200).collect()]
+        assert sorted(sum(found, [])) == list(range(12))
+        assert all(sum(i < 6 for i in ids) <= 1 for ids in found)
+
+
+def test_parts_of_a_named_cluster_are_packed_apart(spark, odd_docs):
+    text = " ".join(f"w{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, text, "a"), (1, text[:40], "b"), (2, "x y z", "c")], "doc_id long, text string, source string").coalesce(1)
+    found = [r.doc_ids for r in packing.pack_documents(docs, capacity=200, cluster_col="doc_id").collect()]
+    assert len(found) == 2 and all(len(set(ids)) == len(ids) for ids in found)
+
+
 def test_personal_data_equals_patterns():
     # Addresses and numbers are made up for the test.
     text = "a.b@c.de, x@y, +49 (30) 1234567, host 1.2.3.4, no 999.1.1.1, card 4111 1111 1111 1111, not 4111-1111-1111-1112"
