@@ -1,26 +1,38 @@
-"""Packs documents into sequences of fixed length by constrained best fit."""
+"""Packs documents into sequences of fixed length by constrained best fit.
+
+Every task packs its own rows, so some of its sequences stay open for want of
+documents that other tasks have. Those are taken apart, shuffled and packed
+again, until a round saves less than a hundredth of them.
+"""
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StructType
 
 from pricelake.llm.parity_join import near_duplicates
+from pricelake.llm.stage import staged
 from pricelake.llm.text import runs, text_bytes, words
 
 #: Bits of a sequence's maps of sources and duplicate clusters. Two that
 #: share a bit are kept apart needlessly, never put together wrongly.
 SOURCE_BITS, CLUSTER_BITS = 256, 1024
-#: Sequences that a task keeps open at most; beyond that it closes the fullest.
+#: Sequences that a task keeps open at most; beyond that it puts the fullest off to the next round.
 OPEN = 4096
+#: Sequences' worth of words that one task packs again.
+AGAIN = 1024
+#: What is kept of every piece of a sequence.
+PIECE = ("id", "first", "size", "text", "source", "clusters")
 WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -71,44 +83,41 @@ class Packer:
         del self.order[:n]
 
 
-def _clustered(docs: DataFrame, key: Column, text: Column, source: Column, id_col: str, cluster_col: str | None) -> DataFrame:
-    """Rows of id, text, a hash of the source, and the hashes of all clusters that the row belongs to."""
-    equal = F.xxhash64(F.lower(text))
-    if cluster_col is not None:
-        own = F.when(F.col(cluster_col).isNotNull(), F.xxhash64(cluster_col))
-        return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(source).alias("source"), F.array_compact(F.array(equal, own)).alias("clusters"))
-    found = near_duplicates(docs.select(key.alias("key"), text.alias("text")), id_col="key").filter("key is not null")
-    found = found.groupBy("key").agg(F.collect_set(F.xxhash64("component_id")).alias("near"))
-    # A row without an id has no such cluster; a hash of its text spreads these rows over the tasks.
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(source).alias("source"), equal.alias("equal"), F.coalesce(key, equal).alias("key"))
-    return rows.join(found, "key", "left").select("id", "text", "source", F.concat(F.array("equal"), F.coalesce("near", F.array().cast("array<long>"))).alias("clusters"))
-
-
-def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of at most `capacity` words.
-
-    Longer documents are cut: every full piece is a sequence, and the rest is
-    packed. A sequence never holds two documents of equal text (letter case
-    aside) or of one cluster, and takes no more from a source that fills
-    `source_share` of it. Clusters are the values of `cluster_col`, or else
-    the groups of near duplicates that share 80 % of their five-word shingles.
-    Tasks pack the rows that they read, largest first in each batch.
+def _clustered(docs: DataFrame, id_col: str, text_col: str, source_col: str, cluster_col: str | None) -> DataFrame:
+    """Rows of id, text, a hash of the source, and the hashes of all clusters that the row belongs to, dealt by a hash of the id."""
+    whole = isinstance(docs.schema[id_col].dataType, IntegralType)
+    key = F.col(id_col).cast("long") if whole else F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
+    equal = F.xxhash64(F.lower(text_col))
+    own = F.lit(None).cast("long") if cluster_col is None else F.when(F.col(cluster_col).isNotNull(), F.xxhash64(cluster_col))
+    # Rows without an id are spread over the tasks by a hash of their text.
+    rows = docs.select(F.coalesce(key, equal).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(source_col).alias("source"), F.array_compact(F.array(equal, own)).alias("clusters"))
+    rows = rows.repartition("key")
+    if cluster_col is None:
+        found = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), id_col="key").filter("key is not null")
+        found = found.groupBy("key").agg(F.collect_set(F.xxhash64("component_id")).alias("near"))
+        rows = rows.join(found, "key", "left").withColumn("clusters", F.concat("clusters", F.coalesce("near", F.array().cast("array<long>"))))
+    return rows.select("id", F.lit(0).cast("long").alias("first"), "text", "source", "clusters")
+
+
+def _packed(rows: DataFrame, capacity: int, source_share: float, turn: int) -> DataFrame:
+    """Sequences of the rows (id, first, text, source, clusters) that each task reads, with these columns as arrays."""
+    kinds: dict[str, DataType] = {f.name: f.dataType for f in rows.schema} | {"size": LongType()}
+    schema = StructType().add("sequence_id", LongType()).add("n_words", LongType())
+    for name in PIECE:
+        schema = schema.add(name, ArrayType(kinds[name]))
+    arrow = to_arrow_schema(schema)
 
-    Returns one row per sequence: sequence_id, n_words, doc_ids, first_words
-    (where each piece begins in its document), sizes, and text (the pieces,
-    an empty line between). Texts that are null or without words take no
-    room and are left out. Repeated rows are packed each.
-    """
+    def batch_of(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), arrow, strict=True)], schema=arrow)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(capacity, source_share)
-        partition = TaskContext.get().partitionId() << 33
+        start = (turn << 54) + (TaskContext.get().partitionId() << 33)
 
-        def rows(keep: int) -> Iterator[pa.RecordBatch]:
+        def made(keep: int) -> Iterator[pa.RecordBatch]:
             out = []
             for number, found in packer.close(keep):
-                ids, firsts, sizes, texts = map(list, zip(*found.pieces, strict=True))
-                out.append((partition + number, sum(sizes), ids, firsts, sizes, "\n\n".join(texts)))
+                out.append((start + number, capacity - found.free, *map(list, zip(*found.pieces, strict=True))))
                 if len(out) == 1000:
                     yield batch_of(out)
                     out = []
@@ -116,32 +125,51 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float =
                 yield batch_of(out)
 
         for batch in batches:
-            data, at = text_bytes(batch.column(1))
+            data, at = text_bytes(batch.column(2))
             sizes = np.concatenate([np.diff(words(data[at[a] : at[b]], at[a : b + 1] - at[a])[2]) for a, b in runs(at)] or [np.zeros(0, np.int64)])
-            ids, sources, clusters = (batch.column(i).to_pylist() for i in (0, 2, 3))
+            ids, firsts, sources, clusters = (batch.column(i).to_pylist() for i in (0, 1, 3, 4))
             for i in np.argsort(-sizes, kind="stable").tolist():
-                size, text = int(sizes[i]), batch.column(1)[i].as_py()
+                size, text = int(sizes[i]), batch.column(2)[i].as_py()
                 if not size:
                     break
-                if size <= capacity:
-                    packer.add(size, sources[i], clusters[i], (ids[i], 0, size, text))
-                    continue
-                starts = [m.start() for k, m in enumerate(WORD.finditer(text)) if k % capacity == 0]
+                starts = [0] if size <= capacity else [m.start() for k, m in enumerate(WORD.finditer(text)) if k % capacity == 0]
                 for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(text)], strict=True)):
                     n = min(capacity, size - k * capacity)
-                    packer.add(n, sources[i], clusters[i], (ids[i], k * capacity, n, text[a:b]))
-            yield from rows(OPEN)
-        yield from rows(0)
+                    packer.add(n, sources[i], clusters[i], (ids[i], firsts[i] + k * capacity, n, text[a:b], sources[i], clusters[i]))
+            yield from made(OPEN)
+        yield from made(0)
 
-    whole = isinstance(docs.schema[id_col].dataType, IntegralType)
-    key = F.col(id_col).cast("long") if whole else F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
-    rows = _clustered(docs, key, F.col(text_col), F.col(source_col), id_col, cluster_col)
-    names = ["sequence_id", "n_words", "doc_ids", "first_words", "sizes", "text"]
-    kind = rows.schema["id"].dataType.simpleString()
-    arrow = {"long": pa.int64(), "string": pa.string(), "array<long>": pa.list_(pa.int64())}
-    kinds = ["long", "long", f"array<{kind}>", "array<long>", "array<long>", "string"]
+    return rows.mapInArrow(pack, schema)
 
-    def batch_of(out: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, arrow.get(k)) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
-    return rows.mapInArrow(pack, ", ".join(map(" ".join, zip(names, kinds, strict=True))))
+def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of at most `capacity` words.
+
+    Longer documents are cut: every full piece is a sequence, and the rest is
+    packed. A sequence never holds two documents of equal text (letter case
+    aside) or of one cluster, and takes no more from a source that fills
+    `source_share` of it. Clusters are the values of `cluster_col`, or else
+    the groups of near duplicates that share 80 % of their five-word shingles.
+
+    Returns one row per sequence: sequence_id, n_words, doc_ids, first_words
+    (where each piece begins in its document), sizes, and text (the pieces,
+    an empty line between). Texts that are null or without words take no
+    room and are left out. Repeated rows are packed each.
+    """
+    rows = _clustered(docs, id_col, text_col, source_col, cluster_col)
+    full = F.col("n_words") >= capacity - capacity // 64
+    done, rest, before, turn = [], None, 0, 0
+    while True:
+        made = staged(_packed(rows, capacity, source_share, turn), "sequences")
+        count, many, size = made.agg(F.count("*"), F.count_if(~full), F.sum(F.when(~full, F.col("n_words")))).first()
+        if rest is not None and count >= before:
+            done.append(rest)
+            break
+        if many <= -(-(size or 0) // capacity) or (rest is not None and (before - count) * 100 < before):
+            done.append(made)
+            break
+        done.append(made.filter(full))
+        rest, before, turn = made.filter(~full), many, turn + 1
+        rows = rest.select(F.inline(F.arrays_zip(*PIECE))).select("id", "first", "text", "source", "clusters").repartition(-(-size // (AGAIN * capacity)))
+    names = {"id": "doc_ids", "first": "first_words", "size": "sizes"}
+    return reduce(DataFrame.unionAll, done).select("sequence_id", "n_words", *[F.col(c).alias(n) for c, n in names.items()], F.array_join("text", "\n\n").alias("text"))

@@ -148,6 +148,30 @@ def test_parts_of_a_named_cluster_are_packed_apart(spark, odd_docs):
     assert len(found) == 2 and all(len(set(ids)) == len(ids) for ids in found)
 
 
+def test_sources_in_separate_partitions_fill_sequences_together(spark, odd_docs):
+    rows = [(i, " ".join(f"d{i}x{k}" for k in range(50)), f"s{i // 200}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(4, "source")
+    found = packing.pack_documents(docs, capacity=100, cluster_col="doc_id").collect()
+    assert sorted(i for r in found for i in r.doc_ids) == list(range(800))
+    assert all(len({i // 200 for i in r.doc_ids}) == len(r.doc_ids) for r in found)
+    assert len({r.sequence_id for r in found}) == len(found) <= 410
+
+
+def test_sequences_left_open_are_packed_again(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(packing, "OPEN", 2)  # so that the first round leaves most sequences open
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        rows = [(i, " ".join(f"d{i}x{k}" for k in range(30 + i % 41)), f"s{i % 7}") for i in range(400)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        found = packing.pack_documents(docs, capacity=200, cluster_col="doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    texts = {i: text.split() for i, text, _ in rows}
+    assert sorted(i for r in found for i in r.doc_ids) == list(range(400))
+    assert all(r.text.split() == sum((texts[i] for i in r.doc_ids), []) for r in found)
+    assert len({r.sequence_id for r in found}) == len(found) <= 1.1 * sum(map(len, texts.values())) / 200
+
+
 def test_personal_data_equals_patterns():
     # Addresses and numbers are made up for the test.
     text = "a.b@c.de, x@y, +49 (30) 1234567, host 1.2.3.4, no 999.1.1.1, card 4111 1111 1111 1111, not 4111-1111-1111-1112"
