@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import languages, mixing, packing, parity_join, personal_data, quality_rules, ranking, token_files, tokens, vector_codes
+from pricelake.llm import archives, languages, mixing, packing, parity_join, personal_data, quality_rules, ranking, token_files, tokens, vector_codes
 from pricelake.session import import_on_workers, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -84,3 +84,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     found = languages.identify(docs, languages.learn(docs.filter(_part("doc_id", 3) != 1)))
     return found.select("doc_id", F.coalesce(_part("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", "mixture")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages into web archives, and list what the archives hold."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(_table(spark, sf_dir, "pages"), path)
+    return archives.archived_pages(spark, path)
