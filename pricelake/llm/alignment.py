@@ -17,6 +17,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.stage import staged
+from pricelake.llm.text import text_bytes
 from pricelake.llm.tokens import load_tokenizer
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -76,6 +78,24 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], np.add.reduceat(weights, first) if len(first) else np.zeros(0, np.int64)
 
 
+def _table(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Byte strings as one array and the offset of each."""
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+
+def _gives(ids: np.ndarray, many: np.ndarray, table: tuple[np.ndarray, np.ndarray], data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each row, whether the bytes of its ids are those of data[at[k] : at[k + 1]]."""
+    sizes = np.diff(table[1])[ids]
+    ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum(many)]
+    good = np.diff(ends, prepend=0) == np.diff(at)
+    own = ids[np.repeat(good, many)]
+    spelled = table[0][_ranges(table[1][own], np.diff(table[1])[own])]
+    rows = np.repeat(np.arange(len(good)), np.diff(at))
+    wanted = good[rows]
+    good[rows[wanted][spelled != data[wanted]]] = False
+    return good
+
+
 class Aligner:
     """Aligns the tokens of a byte-level tokenizer file (a) and a sentencepiece model (b)."""
 
@@ -89,9 +109,11 @@ class Aligner:
         self.b = SentencePieceProcessor(model_file=path_b)
         alphabet = byte_alphabet()
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(alphabet[c] for c in x) if all(c in alphabet for c in x) else x.encode() for x in names]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_unknown(i) else p.replace("▁", " ").encode() for i, p in enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))]
-        self.size_a, self.size_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
+        pieces = self.b.id_to_piece(list(range(self.b.get_piece_size())))
+        self.bytes_a = _table([bytes(alphabet[c] for c in x) if all(c in alphabet for c in x) else x.encode() for x in names])
+        self.bytes_b = _table([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_unknown(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        # How an id is written after each sign that may stand before it.
+        self.written = {sign: np.array([f"{sign}{i}" for i in range(max(len(names), len(pieces)))], object) for sign in ",;|"}
         self.forget()
 
     def forget(self) -> None:
@@ -105,16 +127,15 @@ class Aligner:
         """Align segments that are not known yet, all at once."""
         ids_a = [e.ids for e in self.a.encode_batch_fast([" " + s for s in segments], add_special_tokens=False)]
         ids_b = self.b.encode(segments, num_threads=1)
-        good = []
-        for s, x, y in zip(segments, ids_a, ids_b, strict=True):
-            whole = (" " + s).encode()
-            good.append(b"".join([self.bytes_a[i] for i in x]) == whole == b"".join([self.bytes_b[i] for i in y]))
+        data, at = text_bytes(pa.array([" " + s for s in segments]))
+        many = np.stack([np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b)], 1)
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        good = _gives(a, many[:, 0], self.bytes_a, data, at) & _gives(b, many[:, 1], self.bytes_b, data, at)
+        a, b = a[np.repeat(good, many[:, 0])], b[np.repeat(good, many[:, 1])]
+        use, many = np.flatnonzero(good), many[good]
         facts = np.zeros((len(segments), 7), np.int64)
         facts[:, 0] = good
-        use = np.flatnonzero(facts[:, 0])
-        many = np.array([(len(ids_a[i]), len(ids_b[i])) for i in use.tolist()], np.int64).reshape(-1, 2)
-        a, b = (np.array([t for i in use.tolist() for t in ids[i]], np.int64) for ids in (ids_a, ids_b))
-        last_a, last_b = terminals(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]))
+        last_a, last_b = terminals(np.cumsum(np.diff(self.bytes_a[1])[a]), np.cumsum(np.diff(self.bytes_b[1])[b]))
         labels, group_b = np.unique(last_b, return_inverse=True)
         group_a = np.searchsorted(labels, last_a)
         n_a, n_b = np.bincount(group_a, minlength=len(labels)), np.bincount(group_b, minlength=len(labels))
@@ -123,12 +144,16 @@ class Aligner:
         facts[use, 3] = np.bincount(owner, minlength=len(use))
         facts[use, 4] = np.bincount(owner, weights=n_a * n_b, minlength=len(use))
 
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        ends_a, ends_b = np.cumsum(n_a).tolist(), np.cumsum(n_b).tolist()
-        texts = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b, strict=False)]
-        groups, at = [""] * len(segments), 0
-        for i, n in zip(use.tolist(), facts[use, 3].tolist(), strict=True):
-            groups[i], at = ";".join(texts[at : at + n]), at + n
+        # Written in order: a group's ids of a, the first after ';', then those of b, the first after '|'.
+        parts = np.empty(len(a) + len(b), object)
+        place_a = np.arange(len(a)) + (np.cumsum(n_b) - n_b)[group_a]
+        place_b = np.arange(len(b)) + np.cumsum(n_a)[group_b]
+        first_a, first_b = np.diff(group_a, prepend=-1) > 0, np.diff(group_b, prepend=-1) > 0
+        parts[place_a] = np.where(first_a, self.written[";"][a], self.written[","][a])
+        parts[place_b] = np.where(first_b, self.written["|"][b], self.written[","][b])
+        parts, ends, groups = parts.tolist(), np.cumsum(many.sum(1)).tolist(), [""] * len(segments)
+        for i, first, last in zip(use.tolist(), [0, *ends], ends, strict=False):
+            groups[i] = "".join(parts[first:last])
 
         # Equal ids of a group are counted first, so that a long group makes no more pairs than it has different ids.
         own_a, times_a = np.unique(group_a * SHIFT + a, return_counts=True)
@@ -167,7 +192,7 @@ class Aligner:
         if new:
             self._learn(sorted(new))
         for segments in cut:
-            place = [self.known[s] for s in segments]
+            place = list(map(self.known.__getitem__, segments))
             own, times = np.unique(np.array(place, np.int64), return_counts=True)
             facts = self.facts[own]
             if not len(own) or not facts[:, 0].all():
@@ -175,7 +200,7 @@ class Aligner:
                 continue
             at = _ranges(facts[:, 5], facts[:, 6])
             pairs, links = _summed(self.pairs[at], self.times[at] * np.repeat(times, facts[:, 6]))
-            yield times @ facts[:, 1:5], ";".join([self.groups[k] for k in place]), pairs, links
+            yield times @ facts[:, 1:5], "".join(map(self.groups.__getitem__, place))[1:], pairs, links
 
 
 @cache

@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import archives, languages, mixing, packing, parity_join, personal_data, quality_rules, ranking, token_files, tokens, vector_codes
+from pricelake.llm import alignment, archives, languages, mixing, packing, parity_join, personal_data, quality_rules, ranking, token_files, tokens, vector_codes
 from pricelake.session import import_on_workers, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -22,8 +23,8 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _part(id_col: str, parts: int) -> Column:
@@ -91,3 +92,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     archives.write_archives(_table(spark, sf_dir, "pages"), path)
     return archives.archived_pages(spark, path)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which tokens of two vocabularies stand for the same text, in all documents."""
+    return alignment.align_tokens(_table(spark, sf_dir, "documents"), _tokenizer_path(), _tokenizer_path(PIECES))
