@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.stage import staged
-from pricelake.llm.text import text_bytes
+from pricelake.llm.text import runs, text_bytes
 from pricelake.llm.tokens import load_tokenizer
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Segments that are remembered, and segments handled at once.
-KNOWN = 300_000
-RUN = 100_000
+#: Segments that are remembered, and segments that are encoded as one text.
+KNOWN = 200_000
+JOINED = 1000
 #: Pairs of ids made at once for groups of many tokens.
 EXPANDED = 1 << 22
 #: At most this many pairs of ids are common: those with more than this part of all links between documents and pairs.
@@ -78,6 +78,11 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], np.add.reduceat(weights, first) if len(first) else np.zeros(0, np.int64)
 
 
+def _edge(segment: str) -> bool:
+    """True when white space begins or ends a segment."""
+    return segment[:1].isspace() or segment[-1:].isspace()
+
+
 def _table(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Byte strings as one array and the offset of each."""
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
@@ -123,13 +128,26 @@ class Aligner:
         self.facts = np.zeros((0, 7), np.int64)
         self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _encode_a(self, segments: list[str], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all segments, and how many each has; `at` are their offsets in bytes.
+
+        The first `plain` segments neither begin nor end with white space, so
+        they are encoded as texts of many segments each, which are cut between
+        them in any case.
+        """
+        plain = sum(1 for s in segments if not _edge(s))
+        texts = [" " + " ".join(segments[k : min(k + JOINED, plain)]) for k in range(0, plain, JOINED)] + [" " + s for s in segments[plain:]]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)), np.int64)
+        ends = np.cumsum(np.diff(self.bytes_a[1])[ids])
+        return ids, np.diff(np.searchsorted(ends, at[1:], "right"), prepend=0)
+
     def _learn(self, segments: list[str]) -> None:
         """Align segments that are not known yet, all at once."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + s for s in segments], add_special_tokens=False)]
-        ids_b = self.b.encode(segments, num_threads=1)
         data, at = text_bytes(pa.array([" " + s for s in segments]))
-        many = np.stack([np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b)], 1)
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        a, many_a = self._encode_a(segments, at)
+        ids_b = self.b.encode(segments, num_threads=1)
+        b, many_b = np.fromiter(chain.from_iterable(ids_b), np.int64), np.fromiter(map(len, ids_b), np.int64, len(ids_b))
+        many = np.stack([many_a, many_b], 1)
         good = _gives(a, many[:, 0], self.bytes_a, data, at) & _gives(b, many[:, 1], self.bytes_b, data, at)
         a, b = a[np.repeat(good, many[:, 0])], b[np.repeat(good, many[:, 1])]
         use, many = np.flatnonzero(good), many[good]
@@ -190,7 +208,7 @@ class Aligner:
         cut = [CUT.split(t) if t else [] for t in texts]
         new = set().union(*cut) - self.known.keys()
         if new:
-            self._learn(sorted(new))
+            self._learn(sorted(new, key=_edge))
         for segments in cut:
             place = list(map(self.known.__getitem__, segments))
             own, times = np.unique(np.array(place, np.int64), return_counts=True)
@@ -209,16 +227,6 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def _runs(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts with about RUN spaces each."""
-    first, spaces = 0, 0
-    for i, text in enumerate(texts):
-        spaces += text.count(" ") + 1 if text else 1
-        if spaces >= RUN or i + 1 == len(texts):
-            yield first, i + 1
-            first, spaces = i + 1, 0
-
-
 def token_groups(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text", with_groups: bool = False) -> DataFrame:
     """The aligned tokens of every text, before anything is counted over all of them.
 
@@ -232,9 +240,9 @@ def token_groups(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(path_a, path_b)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for i, j in _runs(texts):
-                sums, groups, pairs, links = zip(*tool.align([t or "" for t in texts[i:j]]), strict=True)
+            for i, j in runs(text_bytes(batch.column(1))[1]):
+                texts = batch.column(1).slice(i, j - i).to_pylist()
+                sums, groups, pairs, links = zip(*tool.align([t or "" for t in texts]), strict=True)
                 ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (pairs, links)]
                 prints = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups])
