@@ -81,7 +81,7 @@ def _secret(text: str, at: int, free: int) -> tuple[Span | None, int]:
 
 PARSERS = {
     "email": _email,
-    "ip": _run(IP, lambda s: all(int(x) <= 255 for x in s.split("."))),
+    "ip": _run(IP, lambda s: all(len(x := part.lstrip("0")) < 4 and int(x or 0) <= 255 for part in s.split("."))),
     "card": _run(CARD, lambda s: 14 <= len(d := _digits(s)) <= 19 and passes_luhn(d)),
     "phone": _run(PHONE, lambda s: 10 <= len(_digits(s)) <= 15),
     "iban": _run(IBAN, passes_iban),

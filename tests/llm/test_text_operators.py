@@ -181,6 +181,11 @@ def test_personal_data_equals_patterns():
     assert personal_data.mask(None) is None and personal_data.find_spans("") == []
 
 
+def test_numbers_of_any_length():
+    assert personal_data.find_spans("1.1.1." + "7" * 5000) == [] and personal_data.find_spans("1" * 100_000) == []
+    assert personal_data.find_spans("1.1.1." + "0" * 5000 + "7") == [(0, "ip", 5007)]
+
+
 def test_personal_data_rows(odd_docs):
     rows = personal_data.personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r.spans == "" for r in rows if r.doc_id < 5)
