@@ -37,6 +37,8 @@ def _quote(token: str) -> str:
 def class_pattern(tokens) -> str:
     """Java regex matching the first start tag carrying every class token.
 
+    Of several class attributes in a tag, the first counts, as in browsers.
+    All repeated groups are possessive: they take no stack, however long a tag.
     Group 1 (double quotes) or the single-quoted branch selects the class
     attribute; the last group captures the element text up to the next '<'.
     """
@@ -53,7 +55,7 @@ def class_pattern(tokens) -> str:
         return rf"{q}{looks}[^{q}]*{q}"
 
     return (
-        r"<[A-Za-z][^\s/>]*(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*?)?\s(?i:class)\s*=\s*(?:"
+        r"<[A-Za-z](?:[^\s>\"']++|\"[^\"]*+\"|'[^']*+'|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*(?:"
         + value('"') + "|" + value("'")
         + r")(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>([^<]*)"
     )

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 CENTS = "decimal(38,0)"
 # A plain price: digits, optionally a dot and one or two decimals.
 PLAIN_PRICE = r"^[0-9]+(\.[0-9]{1,2})?\z"
+# A plain price whose statistics are exact: up to 28 digits before the dot, leading zeros aside.
+COUNTED_PRICE = r"^0*[0-9]{1,28}(\.[0-9]{1,2})?\z"
 # The three scraped spellings: '1899.90', '1899,90', '1.899.90', '1.899,90'.
 SCRAPED_PRICE = r"^[0-9][0-9.]*[.,][0-9]{2}\z"
 
@@ -30,14 +32,19 @@ def is_plain_price(valor) -> Column:
     return F.coalesce(F.trim(_col(valor)).rlike(PLAIN_PRICE), F.lit(False))
 
 
+def is_counted_price(valor) -> Column:
+    """True for a plain price that exact sums have room for (never null)."""
+    return F.coalesce(F.trim(_col(valor)).rlike(COUNTED_PRICE), F.lit(False))
+
+
 def plain_cents(valor) -> Column:
-    """Exact price in cents of a text known to be a plain price."""
+    """Exact price in cents of a text known to be a counted price."""
     return (F.trim(_col(valor)).cast("decimal(38,2)") * F.lit(100)).cast(CENTS)
 
 
 def price_cents(valor) -> Column:
-    """Exact price in cents; null when the text is not a plain price."""
-    return F.when(is_plain_price(valor), plain_cents(valor))
+    """Exact price in cents; null when the text is not a counted price."""
+    return F.when(is_counted_price(valor), plain_cents(valor))
 
 
 def parse_price(valor) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import CENTS, avg_half_up, cents_to_double, is_plain_price, plain_cents, round_money
+from pricelake.functions.prices import CENTS, avg_half_up, cents_to_double, is_counted_price, plain_cents, round_money
 from pricelake.functions.times import valid_time
 
 # Width of the id ranges that split one link's history across tasks.
@@ -28,17 +28,17 @@ DEFAULT_CHUNK_IDS = 1 << 18
 
 
 def valid_observations(store: DataFrame) -> DataFrame:
-    """Rows the marts can use: a plain price and date/time of three parts each.
+    """Rows the marts can use: a plain price of at most 28 digits before the dot, and date/time of three parts each.
 
     The regex test runs in the filter and the cents are computed once after it.
     """
-    return store.where(is_plain_price("valor") & valid_time("data", "hora")).withColumn("cents", plain_cents("valor"))
+    return store.where(is_counted_price("valor") & valid_time("data", "hora")).withColumn("cents", plain_cents("valor"))
 
 
 def mart_rejects(store: DataFrame) -> DataFrame:
     """Store rows the marts cannot use, with 'bad_price' or 'bad_time'."""
     reason = (
-        F.when(~is_plain_price("valor"), F.lit("bad_price"))
+        F.when(~is_counted_price("valor"), F.lit("bad_price"))
         .when(~valid_time("data", "hora"), F.lit("bad_time"))
     )
     return store.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())

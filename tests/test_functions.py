@@ -13,6 +13,7 @@ from pricelake.functions import (
 )
 from pricelake.functions.html import class_text
 from pricelake.functions.prices import avg_half_up, price_cents
+from pricelake.operators.stats import link_stats, mart_rejects, running_stats, valid_observations
 
 
 def _one(spark, col, values, schema="v string"):
@@ -88,3 +89,19 @@ def test_class_text_in_unusual_start_tags(spark):
     tags = ["<my-price class='x y'>5</my-price>", '<b CLASS="x">5</b>', "<b title='a > b' class=x></b><b title='a > b' class='x'>5</b>"]
     rows = spark.createDataFrame([(t,) for t in tags], "h string")
     assert [r[0] for r in rows.select(class_text("h", "x")).collect()] == ["5"] * 3
+
+
+def test_very_long_start_tags(spark):
+    long = ["x" * 100_000, 'a="1" ' * 20_000, "data-class='p' title=\"class='p'\" " * 3_000, " " * 50_000]
+    rows = [(f'<b {t} class="p">one</b>', "one") for t in long] + [(f"<b {t}>no</b><i class=p2 {t}>", None) for t in long]
+    df = spark.createDataFrame(rows, "html string, text string")
+    assert df.select(class_text("html", "p").alias("got"), "text").where("not got <=> text").count() == 0
+
+
+def test_prices_beyond_exact_sums_are_set_aside(spark):
+    values = ["10.00", "9" * 40, "0" * 40 + "12.5", "9" * 28 + ".99", "8" * 29]
+    store = spark.createDataFrame([(k, "l", "2024-01-01", "10:00:00", v) for k, v in enumerate(values)], "id long, link string, data string, hora string, valor string")
+    assert [r.id for r in mart_rejects(store).collect()] == [1, 4]
+    row = link_stats(valid_observations(store)).first()
+    assert (row.n, row.min_valor, row.max_valor) == (3, 10.0, 1e28)
+    assert running_stats(valid_observations(store)).where("id = 2").first().avg_valor == 11.25
