@@ -91,3 +91,16 @@ def round_money(x) -> Column:
 def zero_if_null(x) -> Column:
     """A missing statistic becomes 0."""
     return F.coalesce(_col(x), F.lit(0.0))
+
+
+def any_price(valor) -> Column:
+    """Value of a scraped spelling or of a plain price as a double; null for any other text."""
+    return parse_price(F.coalesce(normalize_price(valor), _col(valor)))
+
+
+def repaired_price(valor) -> Column:
+    """The text of a scraped or plain price with two decimals: '1899' gives '1899.00'; null for any other text."""
+    v = F.trim(_col(valor))
+    decimals = F.length(v) - F.instr(v, ".")
+    filled = F.when(F.instr(v, ".") == 0, F.concat(v, F.lit(".00"))).when(decimals == 1, F.concat(v, F.lit("0"))).otherwise(v)
+    return F.coalesce(normalize_price(valor), F.when(is_plain_price(valor), filled))

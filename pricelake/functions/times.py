@@ -52,3 +52,10 @@ def format_display_time(data, hora) -> Column:
 def format_iso_time(data, hora) -> Column:
     """'YYYY-MM-DD HH:MM:SS' from date and time text, parts as written."""
     return F.when(valid_time(data, hora), F.concat(_col(data), F.lit(" "), _col(hora)))
+
+
+def moment(data, hora) -> Column:
+    """The time without zone that a real date 'YYYY-MM-DD' and a real time 'HH:MM:SS' name; null for any other text."""
+    d, h = _col(data), _col(hora)
+    shaped = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & h.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(shaped, F.concat(d, F.lit(" "), h)).try_cast("timestamp_ntz")

@@ -19,7 +19,7 @@ from pricelake.functions.prices import parse_price as parse_price_col
 from pricelake.functions.prices import zero_if_null as zero_if_null_col
 from pricelake.functions.times import format_display_time as display_col
 from pricelake.functions.times import format_iso_time as iso_col
-from pricelake.operators import stats
+from pricelake.operators import compare, periods, stats
 from pricelake.operators.classify import classify_product as classify
 from pricelake.operators.merge import update_matched
 from pricelake.plans import marts, refresh
@@ -279,3 +279,25 @@ def product_daily_range(spark: SparkSession, d: str) -> DataFrame:
 def price_drops(spark: SparkSession, d: str) -> DataFrame:
     """Observations at least 10% below the average of their link's earlier prices."""
     return marts.price_drops(_store(spark, d), drop_percent=10)
+
+
+def repair_store(spark: SparkSession, d: str) -> DataFrame:
+    """The store with plain prices, the right shops and one row per key, as stored."""
+    catalog = scratch_path(spark, "catalog")
+    return refresh.repair_store(spark, _store(spark, d), _shops(spark, d), refresh.path_of(catalog, refresh.STORE_TABLE),
+                                f"{catalog}/rejects/store")
+
+
+def price_periods(spark: SparkSession, d: str) -> DataFrame:
+    """How long each price of every link held."""
+    return periods.price_periods(_store(spark, d))
+
+
+def build_cost_daily(spark: SparkSession, d: str) -> DataFrame:
+    """What the six tracked parts of a PC cost together on each date."""
+    return periods.build_cost_daily(_store(spark, d), _rules(spark, d))
+
+
+def compare_shops(spark: SparkSession, d: str) -> DataFrame:
+    """Each Amazon listing with the cheapest Mercado Livre offer of the same product."""
+    return compare.compare_shops(_store(spark, d), _shops(spark, d))

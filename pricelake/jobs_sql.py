@@ -369,3 +369,92 @@ SELECT id, link, {_MONEY.format(c='cents')} AS price, {_AVG.format(s='ps', n='pn
        pn AS n_before
 FROM r WHERE pn > 0 AND cents * pn * 100 <= ps * 90
 """
+
+# A price in any spelling, as text with two decimals.
+_REPAIRED = r"""
+CASE WHEN regexp_full_match(valor, '[0-9][0-9.]*[.,][0-9]{2}')
+       THEN replace(left(valor, length(valor) - 3), '.', '') || '.' || right(valor, 2)
+     WHEN regexp_full_match(trim(valor, ' '), '[0-9]+') THEN trim(valor, ' ') || '.00'
+     WHEN regexp_full_match(trim(valor, ' '), '[0-9]+\.[0-9]') THEN trim(valor, ' ') || '0'
+     WHEN regexp_full_match(trim(valor, ' '), '[0-9]+\.[0-9]{2}') THEN trim(valor, ' ') END
+"""
+
+REPAIR_STORE_SQL = f"""
+WITH sound AS (
+  SELECT id, link, data, hora, {_REPAIRED} AS valor FROM price_obs
+  WHERE {_REPAIRED} IS NOT NULL AND len(string_split(data, '-')) = 3 AND len(string_split(hora, ':')) = 3
+)
+SELECT s.id, coalesce((SELECT arg_min(h.site, h.site_id) FROM shop_sites h WHERE contains(s.link, h.host_pattern)), '') AS site,
+       s.link, s.data, s.hora, s.valor
+FROM sound s
+WHERE s.id = (SELECT min(o.id) FROM sound o WHERE o.link = s.link AND o.data = s.data AND o.hora = s.hora)
+"""
+
+# Valid rows with a real date and time.
+_DATED = r"""
+WITH dated AS (
+  SELECT id, link, CAST(trim(valor, ' ') AS DECIMAL(20, 2)) AS price, try_cast(data || ' ' || hora AS TIMESTAMP) AS t
+  FROM price_obs
+  WHERE regexp_full_match(trim(valor, ' '), '[0-9]+(\.[0-9]{1,2})?')
+    AND regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(hora, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_cast(data || ' ' || hora AS TIMESTAMP) IS NOT NULL
+)
+"""
+
+PRICE_PERIODS_SQL = _DATED + """,
+marked AS (SELECT *, coalesce(lag(price) OVER w <> price, true) AS new FROM dated WINDOW w AS (PARTITION BY link ORDER BY t, id)),
+runs AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY link ORDER BY t, id) AS run FROM marked),
+found AS (
+  SELECT link, run, arg_min(id, (t, id)) AS first_id, CAST(min(price) AS DOUBLE) AS price, min(t) AS valid_from,
+         max(t) AS last_seen, count(*) AS n
+  FROM runs GROUP BY link, run
+)
+SELECT first_id, link, price, valid_from, last_seen, lead(valid_from) OVER (PARTITION BY link ORDER BY run) AS valid_to, n
+FROM found
+"""
+
+BUILD_COST_DAILY_SQL = _DATED + """,
+parts AS (
+  SELECT d.*, CAST(d.t AS DATE) AS day,
+         (SELECT arg_min(r.produto, r.priority) FROM product_rules r WHERE contains(d.link, r.pattern)) AS produto
+  FROM dated d
+),
+own AS (
+  SELECT * FROM parts
+  WHERE produto IN ('Processador', 'Gabinete', 'Placa de Vídeo', 'Placa Mãe', 'Memória RAM', 'Water Cooler')
+),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS data FROM own),
+known AS (
+  SELECT data, produto, arg_max(price, (t, id)) AS price, bool_or(day = data) AS today
+  FROM days JOIN own ON day <= data GROUP BY data, produto
+)
+SELECT data, count(*) AS parts, count(*) FILTER (WHERE today) AS observed,
+       CASE WHEN count(*) = 6 THEN CAST(sum(price) AS DOUBLE) END AS total
+FROM known GROUP BY data
+"""
+
+COMPARE_SHOPS_SQL = f"""
+WITH priced AS (
+  SELECT link, arg_max(CAST(p AS DOUBLE), id) AS price FROM (SELECT link, id, {_REPAIRED} AS p FROM price_obs)
+  WHERE p IS NOT NULL GROUP BY link
+),
+tagged AS (
+  SELECT *, (SELECT arg_min(h.site, h.site_id) FROM shop_sites h WHERE contains(link, h.host_pattern)) AS site FROM priced
+),
+listings AS (
+  SELECT link, price, list_filter(string_split_regex(lower(regexp_extract(link, '^(?:.*?/)??([^/]*)/dp/', 1)), '[/-]'), lambda w: w <> '') AS words
+  FROM tagged WHERE site = 'Amazon' AND contains(link, '/dp/')
+),
+offers AS (
+  SELECT link, price, string_split_regex(lower(regexp_extract(link, '^[^?#]*')), '[/-]') AS words
+  FROM tagged WHERE site = 'Mercado Livre'
+),
+matches AS (
+  SELECT a.link, o.link AS other, o.price
+  FROM listings a JOIN offers o ON list_contains(o.words, a.words[1])
+   AND len(list_filter(a.words, lambda w: regexp_matches(w, '[0-9]'))) > 0
+   AND list_has_all(o.words, list_filter(a.words, lambda w: regexp_matches(w, '[0-9]')))
+)
+SELECT a.link, a.price, count(m.other) AS offers, arg_min(m.other, (m.price, m.other)) AS best_link, min(m.price) AS best_price
+FROM listings a LEFT JOIN matches m ON m.link = a.link GROUP BY a.link, a.price
+"""

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators.extract import judge_watched
+from pricelake.operators.repair import judge_stored
 from pricelake.plans import load as load_plan
 from pricelake.plans import marts
 from pricelake.operators.stats import mart_rejects
-from pricelake.schemas import HISTORY, LINK_STATE, SNAPSHOT, STORE
+from pricelake.schemas import HISTORY, KEY, LINK_STATE, SNAPSHOT, STORE
 from pricelake.session import scratch_path
 from pricelake.sources import store as tables
 from pricelake.sources.lake import append_lake, parse_lines, read_lines
@@ -160,3 +161,29 @@ def refresh_all(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, sho
     rebuild_history(spark, path_of(catalog, STORE_TABLE), rules, path_of(catalog, HISTORY_TABLE),
                     rejects_root=f"{rejects}/marts", state_root=path_of(catalog, STATE_TABLE))
     return snap
+
+
+def repair_store(spark: SparkSession, store: str | DataFrame, shops, store_root: str, rejects_root: str) -> DataFrame:
+    """Replace a store by its repaired rows at once, and keep the others with their reason; returns the new store.
+
+    Prices are spelled plainly with two decimals, and each row gets the shop
+    that its link belongs to. Rows without a price ('bad_price') or a time in
+    three parts ('bad_time') are set aside, and of several rows with one key
+    all but the lowest id ('repeated_key'). Rejects are written first and only
+    once, so a run that was stopped can be repeated. A store that needs no
+    repair stays as it is.
+    """
+    path = scratch_path(spark, "judged-store")
+    judged = judge_stored(read_store(spark, store), shops)
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    changed = F.col("reason").isNotNull() | ~F.col("valor").eqNullSafe(F.col("price")) | ~F.col("site").eqNullSafe(F.col("shop"))
+    if isinstance(store, str) and store == store_root and judged.where(changed).isEmpty():
+        return tables.read_table_version(spark, store_root, STORE)
+    columns = [f.name for f in STORE.fields]
+    rejects = judged.where(F.col("reason").isNotNull()).select(*columns, "reason")
+    held = tables.read_table_version(spark, rejects_root, rejects.schema).select("id", "reason")
+    tables.append(rejects.join(held, ["id", "reason"], "left_anti").select(rejects.columns), rejects_root)
+    kept = judged.where(F.col("reason").isNull())
+    tables.replace(kept.select("id", F.col("shop").alias("site"), *KEY, F.col("price").alias("valor")), store_root)
+    return tables.read_table_version(spark, store_root, STORE)

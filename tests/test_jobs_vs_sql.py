@@ -42,6 +42,10 @@ PAIRS = [
     (jobs.watchlist_unpriced, jobs_sql.WATCHLIST_UNPRICED_SQL),
     (jobs.product_daily_range, jobs_sql.PRODUCT_DAILY_RANGE_SQL),
     (jobs.price_drops, jobs_sql.PRICE_DROPS_SQL),
+    (jobs.repair_store, jobs_sql.REPAIR_STORE_SQL),
+    (jobs.price_periods, jobs_sql.PRICE_PERIODS_SQL),
+    (jobs.build_cost_daily, jobs_sql.BUILD_COST_DAILY_SQL),
+    (jobs.compare_shops, jobs_sql.COMPARE_SHOPS_SQL),
 ]
 
 
