@@ -79,10 +79,10 @@ def lake_rejects(lake: DataFrame, lines: DataFrame | None = None, header: str =
     )
 
 
-def quarantine(rejects: DataFrame, root: str) -> str:
+def quarantine(rejects: DataFrame, root: str) -> str | None:
     """Add refused lines to a quarantine table, but for those that it holds already."""
     held = tables.read_table_version(rejects.sparkSession, root, rejects.schema).select("object", "line_no")
-    return tables.append(rejects.join(held, ["object", "line_no"], "left_anti").select(rejects.columns), root)
+    return tables.append_any(rejects.join(held, ["object", "line_no"], "left_anti").select(rejects.columns), root)
 
 
 def _stored_keys_for(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ A catalog folder holds the tracker's tables side by side::
     <catalog>/warehouse           snapshot mart (one version per run)
     <catalog>/segundo_warehouse   history mart (replaced, or appended in legacy mode)
     <catalog>/history_state       per-link running totals behind the history
+    <catalog>/lake_objects        lake objects that the store has taken in
     <catalog>/rejects/...         quarantines of refused lines, pages and rows
 """
 
@@ -20,13 +21,13 @@ from pricelake.operators.repair import judge_stored
 from pricelake.plans import load as load_plan
 from pricelake.plans import marts
 from pricelake.operators.stats import mart_rejects
-from pricelake.schemas import HISTORY, KEY, LINK_STATE, SNAPSHOT, STORE
-from pricelake.session import scratch_path
+from pricelake.schemas import HISTORY, KEY, LEDGER, LINK_STATE, SNAPSHOT, STORE
+from pricelake.session import checkpoint_root, scratch_path
 from pricelake.sources import store as tables
-from pricelake.sources.lake import append_lake, parse_lines, read_lines
+from pricelake.sources.lake import append_lake, list_objects, parse_lines, read_lines
 
 STORE_TABLE, SNAPSHOT_TABLE, HISTORY_TABLE = "produtos", "warehouse", "segundo_warehouse"
-STATE_TABLE = "history_state"
+STATE_TABLE, LEDGER_TABLE = "history_state", "lake_objects"
 SCHEMAS = {STORE_TABLE: STORE, SNAPSHOT_TABLE: SNAPSHOT, HISTORY_TABLE: HISTORY}
 
 
@@ -53,23 +54,40 @@ def read_store(spark: SparkSession, store: str | DataFrame) -> DataFrame:
 
 
 def load_lake_into_store(spark: SparkSession, lake: str, store_root: str, rejects_root: str | None = None,
-                         header: str = load_plan.AUTO) -> DataFrame:
+                         header: str = load_plan.AUTO, ledger_root: str | None = None) -> DataFrame:
     """Load a lake incrementally into a store; returns the rows this run appended.
 
     Refused lines (malformed, incomplete key) are added to ``rejects_root``
-    when given. Rerunning on the same lake adds nothing to either.
+    when given. Rerunning on the same lake adds nothing to either, not even
+    an empty batch.
+
+    With ``ledger_root``, the objects that have been loaded are kept there,
+    and later runs read only new ones. They are noted after their rows are
+    stored: a run that stops in between reads them again and finds all their
+    keys in the store. Objects never change, and in 'skip_first' mode only
+    the first run drops a line.
     """
     stored = read_store(spark, store_root)
+    fresh, files = None, None
+    if ledger_root is not None:
+        checkpoint_root(spark)
+        loaded = tables.read_table_version(spark, ledger_root, LEDGER)
+        fresh = list_objects(spark, lake).join(loaded, "object", "left_anti").checkpoint()
+        files = [r.file for r in fresh.select("file").toLocalIterator()]
+        if header == load_plan.SKIP_FIRST and not loaded.isEmpty():
+            header = load_plan.NO_HEADER
     # The lake's lines are read and numbered once for the load and its quarantine.
-    lines = read_lines(spark, lake).persist()
+    lines = read_lines(spark, lake, files=files).persist()
     lake_rows = parse_lines(lines)
     start = tables.newest_max(spark, store_root, "id", STORE) or 0
     new = load_plan.load_observations(lake_rows, stored, header=header, start_id=start)
     if rejects_root is not None:
         load_plan.quarantine(load_plan.lake_rejects(lake_rows, lines, header=header), rejects_root)
-    batch = tables.append(new, store_root)
+    batch = tables.append_any(new, store_root)
+    if files:
+        tables.append(fresh.select("object"), ledger_root)
     lines.unpersist()
-    return spark.read.schema(STORE).parquet(batch)
+    return spark.createDataFrame([], STORE) if batch is None else spark.read.schema(STORE).parquet(batch)
 
 
 def rebuild_history(spark: SparkSession, store: str | DataFrame, rules, history_root: str, mode: str = "replace",
@@ -156,7 +174,8 @@ def refresh_all(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, sho
     ensure_tables(spark, catalog)
     rejects = path_of(catalog, "rejects")
     collect_into_lake(spark, pages, watchlist, shops, lake, rejects_root=f"{rejects}/pages")
-    load_lake_into_store(spark, lake, path_of(catalog, STORE_TABLE), rejects_root=f"{rejects}/lake")
+    load_lake_into_store(spark, lake, path_of(catalog, STORE_TABLE), rejects_root=f"{rejects}/lake",
+                         ledger_root=path_of(catalog, LEDGER_TABLE))
     snap = refresh_snapshot(spark, path_of(catalog, STORE_TABLE), rules, path_of(catalog, SNAPSHOT_TABLE))
     rebuild_history(spark, path_of(catalog, STORE_TABLE), rules, path_of(catalog, HISTORY_TABLE),
                     rejects_root=f"{rejects}/marts", state_root=path_of(catalog, STATE_TABLE))

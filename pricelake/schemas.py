@@ -65,3 +65,6 @@ LINK_STATE = StructType(
         StructField("upto_id", LongType()),
     ]
 )
+
+# Lake objects whose lines have been loaded.
+LEDGER = StructType([StructField("object", StringType())])

@@ -62,8 +62,27 @@ def parse_lines(lines: DataFrame, keep_text: bool = False, keep_empty: bool = Fa
     return parsed.select(*cols)
 
 
-def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
-    """Every line of every object under ``path`` as (object, line_no, text).
+def _parent(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[0]
+
+
+def _object_name(spark: SparkSession, file: str, base: str):
+    """Column: a file's path relative to ``base``, which names its object."""
+    prefix = fs.qualify(spark, base).rstrip("/") + "/"
+    own = F.col(file)
+    return F.when(own.startswith(prefix), F.substring(own, len(prefix) + 1, 1 << 30)).otherwise(own)
+
+
+def list_objects(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+    """(object, file) of every object under ``path``, without reading any."""
+    if not fs.exists(spark, path) or not _has_files(spark, path):
+        return spark.createDataFrame([], "object string, file string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(F.col("path").alias("file"))
+    return files.select(_object_name(spark, "file", relative_to or _parent(path)).alias("object"), "file")
+
+
+def read_lines(spark: SparkSession, path: str, relative_to: str | None = None, files: list[str] | None = None) -> DataFrame:
+    """Every line of every object under ``path``, or of those in ``files``, as (object, line_no, text).
 
     ``object`` is the file path relative to ``relative_to`` (default: the
     parent of ``path``, so objects read 'lake/batch-…/x.csv'). Line numbers
@@ -71,10 +90,10 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     of the file's earlier splits, which a small per-split aggregate
     provides; the lines themselves are never shuffled.
     """
-    if not fs.exists(spark, path) or not _has_files(spark, path):
+    if files == [] or not fs.exists(spark, path) or not _has_files(spark, path):
         return spark.createDataFrame([], "object string, line_no int, text string")
-    base = relative_to if relative_to is not None else path.rstrip("/").rsplit("/", 1)[0]
-    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    base = relative_to if relative_to is not None else _parent(path)
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path if files is None else files)
     return number_lines(
         spark,
         raw.select(
@@ -94,17 +113,13 @@ def number_lines(spark: SparkSession, raw: DataFrame, base: str) -> DataFrame:
     its id minus the split's first id, plus the lines of the file's
     earlier splits (from a per-split aggregate, one row per split).
     """
-    prefix = fs.qualify(spark, base).rstrip("/") + "/"
     lines = raw.select("_file", "_start", F.monotonically_increasing_id().alias("_mid"), "text")
     splits = lines.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     numbered = lines.join(splits, ["_file", "_start"])
-    obj = F.when(F.col("_file").startswith(prefix), F.substring(F.col("_file"), len(prefix) + 1, 1 << 30)).otherwise(
-        F.col("_file")
-    )
     return numbered.select(
-        obj.alias("object"),
+        _object_name(spark, "_file", base).alias("object"),
         (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "text",
     )

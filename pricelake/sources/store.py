@@ -91,6 +91,11 @@ def append(df: DataFrame, root: str) -> str:
     return _staged_write(df, v, batch)
 
 
+def append_any(df: DataFrame, root: str) -> str | None:
+    """Like ``append``, but a frame without rows adds no batch."""
+    return None if df.isEmpty() else append(df, root)
+
+
 def ensure(spark: SparkSession, root: str, schema: StructType) -> bool:
     """Create the table empty with ``schema`` if absent; True when it was created."""
     if table_exists(spark, root):

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from pricelake.plans import refresh
 from pricelake.schemas import HISTORY, SNAPSHOT, STORE
+from pricelake.sources import fs
 from pricelake.sources import store as tables
-from pricelake.sources.lake import read_lake
+from pricelake.sources.lake import append_lake, read_lake
 
 RULES = [(1, "/p/1", "Processador"), (2, "/p/2", "Gabinete")]
 LONG_PRICE = "1234567890123456789012345.67"
@@ -59,3 +60,26 @@ def test_collected_pages_reach_the_lake_in_order_and_rejects_are_kept(spark, tmp
     lines = read_lake(spark, lake).orderBy("object", "line_no").collect()
     assert [r.valor for r in lines] == [f"1{i:03d}.00" for i in range(40)]
     assert {tuple(r) for r in tables.read_table_version(spark, rejects).collect()} == {(90, "no_price"), (91, "unknown_site")}
+
+
+def test_loaded_objects_are_not_read_again(spark, tmp_path):
+    lake, store, rejects, ledger = (str(tmp_path / n) for n in ("lake", "store", "rejects", "ledger"))
+    row = lambda k, valor="1.00": ("s", f"l{k}", "2024-01-01", "10:00:00", valor)
+    lake_of = lambda rows: append_lake(spark.createDataFrame(rows, "site string, link string, data string, hora string, valor string").coalesce(1), lake)
+    load = lambda: {r.id: r.link for r in refresh.load_lake_into_store(spark, lake, store, rejects, ledger_root=ledger).collect()}
+    batches = lambda root: fs.list_names(spark, tables.current_version(spark, root))
+    assert load() == {}
+    first = lake_of([row(1), row(2), ("s", "", "2024-01-01", "10:00:00", "1.00")])
+    assert load() == {1: "l1", 2: "l2"}
+    state = [batches(root) for root in (store, rejects, ledger)]
+    # Rows that appear in an old object would be loaded if it were read again.
+    for part in (tmp_path / "lake" / first.rsplit("/", 1)[1]).glob("part-*"):
+        part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+        part.write_text("s,l9,2024-01-01,10:00:00,1.00\n")
+    assert load() == {} and [batches(root) for root in (store, rejects, ledger)] == state
+    lake_of([row(2, "3.00"), row(3)])
+    assert load() == {3: "l3"}
+    assert tables.read_table_version(spark, store).count() == 3 and tables.read_table_version(spark, rejects).count() == 1
+    # A run that stopped before it noted its objects reads them again and adds what the store lacks.
+    refresh.load_lake_into_store(spark, lake, store, rejects, ledger_root=str(tmp_path / "other"))
+    assert sorted(r.link for r in tables.read_table_version(spark, store).collect()) == ["l1", "l2", "l3", "l9"]
