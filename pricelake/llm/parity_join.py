@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.graph import components, roots
 from pricelake.llm.stage import staged
-from pricelake.llm.text import mix, shingle_sets
+from pricelake.llm.text import mix, runs, shingle_sets, text_bytes
 
 #: A random value for each parity bit; their exclusive or stands for the band's bits.
 BIT_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
@@ -74,7 +74,7 @@ def _sketches(n_words: int, percent: int):
     """For each row: id, set size, a 128-bit print of the set, the parity sketch of the whole set, and the band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, j - i) for b in batches for i, j in runs(text_bytes(b.column(1))[1])):
             sizes, prints, bits, keys = [], [], [], []
             for found in shingle_sets(batch.column(1), n_words):
                 sizes.append(len(found))
@@ -148,9 +148,13 @@ def _links(rows: DataFrame, pairs: DataFrame, n_words: int, percent: int) -> Dat
         for batch in batches:
             bit = batch.column(2).to_numpy()
             is_a, is_b = ((marks[bit >> 6] >> (bit & 63)) & 1 == 1 for marks in (first, second))
-            some = batch.filter(pa.array(is_a | is_b))
-            found = pa.array([s.view(np.int64) for s in shingle_sets(some.column(1), n_words)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([some.column(0), found, pa.array(is_a[is_a | is_b]), pa.array(is_b[is_a | is_b])], ["id", "found", "is_a", "is_b"])
+            some = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(is_a), pa.array(is_b)], ["id", "text", "is_a", "is_b"]).filter(pa.array(is_a | is_b))
+            for i, j in runs(text_bytes(some.column(1))[1]):  # sets take more room than their texts
+                part = some.slice(i, j - i)
+                own = list(shingle_sets(part.column(1), n_words))
+                ends = pa.array(np.cumsum([0, *map(len, own)]), pa.int32())
+                found = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(own).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0), found, part.column(2), part.column(3)], ["id", "found", "is_a", "is_b"])
 
     marked = rows.filter("id is not null").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(MARKS)))
     found = staged(marked.mapInArrow(sets, "id long, found array<long>, is_a boolean, is_b boolean"), "shingle-sets")
