@@ -83,23 +83,27 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     """Score every whole text between 0 and 1; higher means likelier of label 1.
 
     Learns from labelled documents for which `learn_from`, an expression of
-    the column `id`, is true: at most `sample` of them, chosen by a hash of
-    the id. The threshold is the quantile of their scores at the share of
-    label 0; a document there gets 0.7. Returns one row per input row: the
+    the column `id`, is true. The weights are fitted to about `sample` of
+    them, chosen by a hash of the id. The threshold is the quantile of the
+    scores of all of them at the share of label 0; a document there gets 0.7. Returns one row per input row: the
     id, score, and predicted (1 from 0.7 on). Without examples of both
     labels every score is 0.7. A null text counts as empty; labels other than
     0 and 1 are left out.
     """
     rows = staged(features(docs, id_col, text_col), "features")
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1)").filter(learn_from).distinct()
-    known = rows.join(marks, "id").orderBy(F.xxhash64("id"), "id", "label").limit(sample).toPandas()
-    x, y = known[list(FEATURES)].to_numpy(float), known["label"].to_numpy()
+    known = staged(rows.join(marks, "id"), "labelled")
+    count, good = known.agg(F.count("*"), F.avg("label")).first()
+    chance = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
+    drawn = known.filter(chance * count < sample).orderBy("id", "label").toPandas()
+    x, y = drawn[list(FEATURES)].to_numpy(float), drawn["label"].to_numpy()
     start = float(np.log(PASS / (1 - PASS)))
     w, threshold = np.zeros(len(FEATURES)), 0.0
     if 0 < y.sum() < len(y):
         spread = x.std(axis=0) + 1e-6
         w = fit_ranking(x[y == 1] / spread, x[y == 0] / spread) / spread
-        threshold = float(np.quantile(x @ w, 1 - y.mean()))
+        scores = sum(F.col(c) * float(v) for c, v in zip(FEATURES, w, strict=True))
+        threshold = known.agg(F.percentile_approx(scores, 1 - good, 10_000)).first()[0]
     total = sum((F.col(c) * float(v) for c, v in zip(FEATURES, w, strict=True)), F.lit(start - threshold))
     score = F.round(1 / (1 + F.exp(-F.greatest(F.lit(-500.0), total))), 12)
     return rows.select(F.col("id").alias(id_col), score.alias("score")).withColumn("predicted", (F.col("score") >= PASS).cast("int"))
