@@ -9,7 +9,7 @@ the centre by its Mahalanobis distance is rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.stage import staged
@@ -31,6 +31,8 @@ FAR = 35.9
 STEPS = 4
 #: Smaller (language, source) groups are estimated together with the others of their language.
 LEAST_ROWS = 100
+#: An estimate of fewer rows than this rejects nothing.
+LEAST_JUDGED = 10
 
 
 def words(text: Column) -> Column:
@@ -139,24 +141,32 @@ def outliers(rows: DataFrame, lang_col: str = "lang", source_col: str = "source"
     """Add `outlier` to rows that hold the entries of SPREAD.
 
     Null languages and sources form groups of their own. Groups of fewer
-    than `least_rows` rows share one estimate per language; if that is
-    still smaller than ten rows, none of its rows is an outlier.
+    than `least_rows` rows share one estimate per language. Where these are
+    fewer than ten rows in all, they are judged by the estimate of all rows;
+    if even that has fewer than ten, none is an outlier.
+
+    Tables with a row for each group are written first, so that Spark knows
+    their size and sends them to the tasks as long as they are small.
     """
     key = lambda *cols: F.to_json(F.struct(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(f"k{i}") for i, c in enumerate(cols)]))
-    rows = rows.withColumns({"group": key(lang_col, source_col), "_lang": key(lang_col)})
-    small = rows.groupBy("group").agg(F.count("*").alias("_size"))
-    rows = rows.join(small, "group").withColumn("group", F.when(F.col("_size") >= least_rows, F.col("group")).otherwise(F.col("_lang"))).drop("_size", "_lang")
-    rows = staged(rows, "outlier-rows")
+    rows = rows.withColumns({"_own": key(lang_col, source_col), "_lang": key(lang_col)})
+    sizes = rows.groupBy("_own", "_lang").agg(F.count("*").alias("_size"))
+    shared = F.sum(F.when(F.col("_size") < least_rows, F.col("_size"))).over(Window.partitionBy("_lang"))
+    group = F.when(F.col("_size") >= least_rows, F.col("_own")).when(shared >= LEAST_JUDGED, F.col("_lang")).otherwise("")
+    names = staged(sizes.select("_own", group.alias("group")), "outlier-groups")
+    rows = staged(rows.join(names, "_own").drop("_own", "_lang"), "outlier-rows")
     vectors = rows.select("group", *SPREAD)
+    if not names.filter("group = ''").isEmpty():
+        vectors = vectors.filter("group != ''").unionAll(rows.select(F.lit("").alias("group"), *SPREAD))
     estimates = staged(_first_estimates(vectors), "outlier-start")
     for _ in range(STEPS):
         near = _with_distance(vectors, estimates)
-        limit = near.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("_limit"))
+        limit = staged(near.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("_limit")), "outlier-limits")
         core = near.join(limit, "group").filter(F.col("distance") <= F.col("_limit"))
         estimates = staged(_estimates(core), "outlier-step")
-    sizes = rows.groupBy("group").agg(F.count("*").alias("_size"))
+    sizes = staged(vectors.groupBy("group").agg(F.count("*").alias("_size")), "outlier-sizes")
     found = _with_distance(rows, estimates).join(sizes, "group", "left")
-    return found.withColumn("outlier", (F.col("distance") > FAR) & (F.col("_size") >= 10)).drop("group", "distance", "_size")
+    return found.withColumn("outlier", (F.col("distance") > FAR) & (F.col("_size") >= LEAST_JUDGED)).drop("group", "distance", "_size")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
