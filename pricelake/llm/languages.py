@@ -76,8 +76,9 @@ def mixtures(score: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Language shares of documents from their words' log-likelihoods (words x languages).
 
     `before` counts the words before each document; documents without words get zeros.
-    After a fit with all languages, the one, two or three with the largest
-    shares are fitted alone, and the set with the best penalised likelihood wins.
+    After a fit with all languages, those with the largest shares are fitted
+    alone, one more each time for as long as some document's penalised
+    likelihood rises. Each document keeps its best set.
     """
     out = np.zeros((len(before) - 1, score.shape[1]))
     some = np.flatnonzero(np.diff(before))
@@ -92,12 +93,14 @@ def mixtures(score: np.ndarray, before: np.ndarray) -> np.ndarray:
     sums = np.add.reduceat(score - top, first, dtype=np.float64)
     chosen, best = np.eye(score.shape[1])[sums.argmax(axis=1)], sums.max(axis=1)
     rank = (-share).argsort(axis=1).argsort(axis=1)
-    for k in range(2, min(3, score.shape[1]) + 1):
+    for k in range(2, score.shape[1] + 1):
         start = np.where(rank < k, share + 1e-3, 0).astype(np.float32)
         found, value = _fit(likely, start / start.sum(axis=1, keepdims=True), doc, first, 3)
         value = value - PENALTY * (k - 1) * np.log2(n + 1)
         better = value > best
         chosen[better], best[better] = found[better], value[better]
+        if not better.any():
+            break
     out[some] = chosen
     return out
 
