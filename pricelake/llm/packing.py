@@ -2,7 +2,8 @@
 
 Every task packs its own rows, so some of its sequences stay open for want of
 documents that other tasks have. Those are taken apart, shuffled and packed
-again, until a round saves less than a hundredth of them.
+again, until a round saves less than a hundredth of them. From then on a source
+may fill a sequence alone, until that helps no more either.
 """
 
 from __future__ import annotations
@@ -148,7 +149,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float =
     Longer documents are cut: every full piece is a sequence, and the rest is
     packed. A sequence never holds two documents of equal text (letter case
     aside) or of one cluster, and takes no more from a source that fills
-    `source_share` of it. Clusters are the values of `cluster_col`, or else
+    `source_share` of it, as long as other sources can fill the rest. Clusters are the values of `cluster_col`, or else
     the groups of near duplicates that share 80 % of their five-word shingles.
 
     Returns one row per sequence: sequence_id, n_words, doc_ids, first_words
@@ -158,18 +159,20 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, source_share: float =
     """
     rows = _clustered(docs, id_col, text_col, source_col, cluster_col)
     full = F.col("n_words") >= capacity - capacity // 64
-    done, rest, before, turn = [], None, 0, 0
+    done, rest, before, words_left, turn = [], None, 0, 0, 0
     while True:
         made = staged(_packed(rows, capacity, source_share, turn), "sequences")
         count, many, size = made.agg(F.count("*"), F.count_if(~full), F.sum(F.when(~full, F.col("n_words")))).first()
         if rest is not None and count >= before:
-            done.append(rest)
-            break
-        if many <= -(-(size or 0) // capacity) or (rest is not None and (before - count) * 100 < before):
+            made, count, many, size = rest, before, before, words_left
+        stalled = rest is not None and (before - count) * 100 < before
+        if many <= -(-(size or 0) // capacity) or (stalled and source_share >= 1):
             done.append(made)
             break
+        if stalled:
+            source_share = 1.0
         done.append(made.filter(full))
-        rest, before, turn = made.filter(~full), many, turn + 1
+        rest, before, words_left, turn = made.filter(~full), many, size, turn + 1
         rows = rest.select(F.inline(F.arrays_zip(*PIECE))).select("id", "first", "text", "source", "clusters").repartition(-(-size // (AGAIN * capacity)))
     names = {"id": "doc_ids", "first": "first_words", "size": "sizes"}
     return reduce(DataFrame.unionAll, done).select("sequence_id", "n_words", *[F.col(c).alias(n) for c, n in names.items()], F.array_join("text", "\n\n").alias("text"))

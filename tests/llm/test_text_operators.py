@@ -141,6 +141,12 @@ def test_near_copies_are_packed_apart(spark, odd_docs):
         assert all(sum(i < 6 for i in ids) <= 1 for ids in found)
 
 
+def test_a_single_source_fills_its_sequences(spark, odd_docs):
+    docs = spark.createDataFrame([(k, " ".join(f"w{k}x{i}" for i in range(30)), "one") for k in range(200)], "doc_id long, text string, source string")
+    found = packing.pack_documents(docs, capacity=100, cluster_col="doc_id").collect()
+    assert len(found) == 67 and sum(r.n_words for r in found) == 6000
+
+
 def test_parts_of_a_named_cluster_are_packed_apart(spark, odd_docs):
     text = " ".join(f"w{i}" for i in range(90))
     docs = spark.createDataFrame([(1, text, "a"), (1, text[:40], "b"), (2, "x y z", "c")], "doc_id long, text string, source string").coalesce(1)
