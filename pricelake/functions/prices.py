@@ -67,6 +67,18 @@ def avg_half_up(sum_cents, n) -> Column:
     return F.when(_col(n) > 0, cents_to_double((twice - twice % parts) / parts))
 
 
+def float_average_in_doubt(sum_cents, n) -> Column:
+    """True where adding n prices as doubles, one by one, might round to another cent than their exact average.
+
+    Each addition and each price is off by at most 2**-53 of the sum, so the
+    float average lies within (n + 2) * 2**-53 of the exact one. It rounds
+    alike unless half a cent lies within that distance.
+    """
+    total, many = _col(sum_cents), _col(n)
+    from_half = F.abs((total % many.cast("decimal(19,0)")).cast("double") / many - 0.5)
+    return from_half <= total.cast("double") / many * (many + 2) * 2.0**-53 * 1.01 + 1e-9
+
+
 def normalize_price(valor) -> Column:
     """Normalise the scraped spellings to plain text with two decimals.
 

@@ -1,9 +1,10 @@
 """Ordered substring rules: product classification and shop tagging.
 
-Rule tables are configuration, not data: a handful of rows that do not
-grow with the observations. They are read once and
-turned into one CASE expression, so classifying a row costs a few
-literal substring tests inside generated code, with no join or shuffle.
+A rule table stays data: Spark reads it within the query that uses it, as a
+scalar subquery that gives all rules in order as one array. A row takes the
+first rule of that array whose pattern its text holds, without a join or a
+shuffle, and the plan is the same for seven rules and for a hundred thousand.
+Rules given as a list in Python become one CASE expression.
 """
 
 from __future__ import annotations
@@ -55,24 +56,26 @@ def first_match(text, pairs: Iterable[tuple[str, str]], default) -> Column:
     return d if expr is None else expr.otherwise(d)
 
 
-def product_of(link, rules, default: str = DEFAULT_PRODUCT) -> Column:
-    """Column: product of a link under ordered rules (priority, pattern, produto)."""
-    pairs = load_rules(rules, "priority", ["pattern", "produto"])
-    return first_match(link, pairs, default)
+def with_first_rule(df: DataFrame, text: str, out: str, rules, order: str, pattern: str, label: str, default: str) -> DataFrame:
+    """Add ``out``: the label of the first rule, by ``order``, whose pattern occurs in ``text``.
+
+    ``rules`` is a DataFrame or a list as in ``load_rules``. Rules without a pattern never match.
+    """
+    if not isinstance(rules, DataFrame):
+        return df.withColumn(out, first_match(text, load_rules(rules, order, [pattern, label]), default))
+    rows = rules.where(F.col(pattern).isNotNull()).select(F.struct(F.col(order).alias("order"), F.col(pattern).alias("pattern"), F.col(label).alias("label")).alias("rule"))
+    ordered = rows.agg(F.array_sort(F.collect_list("rule")).alias("rules")).scalar()
+    found = F.filter("_rules", lambda r: F.contains(F.col(text), r["pattern"]))
+    first = F.when(F.size(found) > 0, F.get(found, F.lit(0))["label"]).otherwise(F.lit(default))
+    return df.withColumn("_rules", ordered).withColumn(out, first).drop("_rules")
 
 
 def classify_product(df: DataFrame, rules, link: str = "link", out: str = "produto",
                      default: str = DEFAULT_PRODUCT) -> DataFrame:
-    """Add the product of each row's link; the lowest-priority matching rule wins."""
-    return df.withColumn(out, product_of(link, rules, default))
-
-
-def site_of(url, shops) -> Column:
-    """Column: label of the shop whose host pattern occurs in url (lowest site_id), else ''."""
-    pairs = load_rules(shops, "site_id", ["host_pattern", "site"])
-    return first_match(url, pairs, "")
+    """Add the product of each row's link under ordered rules (priority, pattern, produto)."""
+    return with_first_rule(df, link, out, rules, "priority", "pattern", "produto", default)
 
 
 def tag_site(pages: DataFrame, shops, url: str = "url", out: str = "site") -> DataFrame:
-    """Add the shop label of each page's URL ('' for an unknown shop)."""
-    return pages.withColumn(out, site_of(url, shops))
+    """Add the label of the shop whose host pattern occurs in each URL (lowest site_id; '' for an unknown shop)."""
+    return with_first_rule(pages, url, out, shops, "site_id", "host_pattern", "site", "")

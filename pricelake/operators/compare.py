@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import any_price
-from pricelake.operators.classify import site_of
+from pricelake.operators.classify import tag_site
 from pricelake.operators.extract import AMAZON, MERCADO_LIVRE
 
 #: Links that one task compares with the names that share a word with them.
@@ -41,7 +41,7 @@ def compare_shops(store: DataFrame, shops, block: int = BLOCK) -> DataFrame:
     links that hold the rarest of their words, in blocks of about ``block``
     links, so that a word which most URLs share is not one task's work.
     """
-    prices = current_prices(store).withColumn("site", site_of("link", shops))
+    prices = tag_site(current_prices(store), shops, url="link")
     names = prices.where(F.col("site") == AMAZON).withColumn("name", listing_name("link")).where(F.col("name").isNotNull())
     words = url_words(F.col("name"))
     digits = F.filter(words, lambda w: w.rlike("[0-9]"))

@@ -25,6 +25,8 @@ from pricelake.operators.classify import first_match, load_rules
 MERCADO_LIVRE = "Mercado Livre"
 AMAZON = "Amazon"
 SPIDER, BROWSER = "spider", "browser"
+#: Tasks among which the pages of one URL are divided.
+SPREAD = 16
 _SHOP_FIELDS = ["site", "host_pattern", "whole_class", "cents_class"]
 
 
@@ -144,10 +146,16 @@ def page_url(url) -> Column:
     return F.substring_index(F.col(url) if isinstance(url, str) else url, "#", 1)
 
 
-def scan_watched_pages(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Captured pages of watched URLs, fragments ignored; each page at most once."""
-    watched = watchlist.select(watched_url("url").alias("_w")).distinct()
-    return pages.join(watched, page_url(pages["url"]) == watched["_w"], "left_semi")
+def scan_watched_pages(pages: DataFrame, watchlist: DataFrame, spread: int = SPREAD) -> DataFrame:
+    """Captured pages of watched URLs, fragments ignored; each page at most once.
+
+    Where the watchlist is too long to be sent to every task, pages are
+    shuffled by URL. Those of one URL are then dealt to ``spread`` tasks by
+    their id, and every watched URL to all of these.
+    """
+    watched = watchlist.select(watched_url("url").alias("_w")).distinct().withColumn("_part", F.explode(F.array(*map(F.lit, range(spread)))))
+    part = F.pmod(F.xxhash64(pages["page_id"]), F.lit(spread)).cast("int")
+    return pages.join(watched, (page_url(pages["url"]) == watched["_w"]) & (part == watched["_part"]), "left_semi")
 
 
 def collected_price(site: Column, collector: Column, whole: Column, cents: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_counted_price, repaired_price
 from pricelake.functions.times import valid_time
-from pricelake.operators.classify import site_of
+from pricelake.operators.classify import tag_site
 from pricelake.schemas import KEY
 
 
@@ -18,7 +18,7 @@ def judge_stored(store: DataFrame, shops) -> DataFrame:
     lower id has the same link, data and hora) or null. Only keys that occur
     more than once are joined back, each as one row. Rows with a null link repeat no key.
     """
-    rows = store.select("*", repaired_price("valor").alias("price"), site_of("link", shops).alias("shop"))
+    rows = tag_site(store.withColumn("price", repaired_price("valor")), shops, url="link", out="shop")
     reason = F.when(~is_counted_price("price"), F.lit("bad_price")).when(~valid_time("data", "hora"), F.lit("bad_time"))
     rows = rows.withColumn("bad", reason)
     first = rows.where(F.col("bad").isNull()).groupBy(*KEY).agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n"))

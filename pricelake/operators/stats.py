@@ -229,3 +229,8 @@ def running_float_avg(valid: DataFrame, key: str = "link") -> DataFrame:
     w = Window.partitionBy(key).orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = cents_to_double(F.col("cents"))
     return valid.withColumn("float_avg", round_money(F.sum(value).over(w) / F.count(value).over(w)))
+
+
+def final_float_avg(valid: DataFrame) -> DataFrame:
+    """(link, float_avg): the legacy float average over all rows of each link."""
+    return running_float_avg(valid.select("id", "link", "cents")).groupBy("link").agg(F.max_by("float_avg", "id").alias("float_avg"))

@@ -12,15 +12,16 @@ returned by ``mart_rejects`` instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import avg_half_up, cents_to_double, round_money
+from pricelake.functions.prices import avg_half_up, cents_to_double, float_average_in_doubt
 from pricelake.functions.times import format_display_time, format_iso_time
 from pricelake.operators.classify import classify_product
 from pricelake.operators.merge import upsert_snapshot
 from pricelake.operators.stats import (
     DEFAULT_CHUNK_IDS,
+    final_float_avg,
     latest_per_product,
     link_totals,
     running_float_avg,
@@ -139,18 +140,14 @@ def fresh_snapshot(store: DataFrame, rules, by_time: bool = False, rounding: str
         F.max_by(F.struct("link", "last", "n", "sum_cents", "min_cents", "max_cents"), newest).alias("b"),
         F.min("first_id").alias("first_id"),
     )
+    avg = avg_half_up(F.col("b.sum_cents"), F.col("b.n"))
     if rounding == FLOAT:
-        # The float average is sequential in id order; only the last rows'
-        # links take part (at most one per product, so the set is small).
-        last_links = best.select(F.col("b.link").alias("link"))
-        of_last = valid.join(F.broadcast(last_links), "link", "left_semi")
-        last_avg = running_float_avg(of_last.select("id", "link", "cents")).groupBy("link").agg(
-            F.max_by("float_avg", "id").alias("avg_valor")
-        )
-        avg = F.col("avg_valor")
-        best = best.join(F.broadcast(last_avg), best["b.link"] == last_avg["link"], "left")
-    else:
-        avg = avg_half_up(F.col("b.sum_cents"), F.col("b.n"))
+        # Only where the exact average leaves the float one in doubt, the last
+        # rows' links (at most one per product) are added up in id order.
+        unsure = best.where(float_average_in_doubt("b.sum_cents", "b.n")).select(F.col("b.link").alias("link"))
+        summed = final_float_avg(valid.join(F.broadcast(unsure), "link", "left_semi"))
+        best = best.join(F.broadcast(summed), best["b.link"] == summed["link"], "left")
+        avg = F.coalesce("float_avg", avg)
     return best.select(
         "produto",
         cents_to_double(F.col("b.last.cents")).alias("ultimo_valor"),
@@ -185,16 +182,19 @@ def latest_display(store: DataFrame, rules) -> DataFrame:
 
 
 def float_vs_exact_avg(store: DataFrame) -> DataFrame:
-    """Per link: the legacy float average next to the exact half-up average."""
+    """Per link: the legacy float average next to the exact half-up average.
+
+    The exact totals, which are summed in parallel, settle the float average
+    of most links too. Only the rows of the others are added one by one.
+    """
     valid = valid_observations(store).select("id", "link", "cents")
-    w = Window.partitionBy("link").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value = cents_to_double(F.col("cents"))
-    seq = valid.select(
-        "link", "id", (F.sum(value).over(w) / F.count(value).over(w)).alias("_avg")
-    )
-    last = seq.groupBy("link").agg(F.max_by("_avg", "id").alias("_avg"))
-    exact = link_totals(valid).select("link", avg_half_up(F.col("sum_cents"), F.col("n")).alias("avg_exact"))
-    return last.join(exact, "link").select("link", round_money(F.col("_avg")).alias("avg_valor"), "avg_exact")
+    totals = link_totals(valid)
+    unsure = totals.where(float_average_in_doubt("sum_cents", "n")).select("link")
+    summed = final_float_avg(valid.join(unsure, "link", "left_semi"))
+    exact = avg_half_up(F.col("sum_cents"), F.col("n"))
+    return totals.join(summed, "link", "left").select(
+        "link", F.coalesce("float_avg", exact).alias("avg_valor"), exact.alias("avg_exact")
+    )
 
 
 def product_daily_range(store: DataFrame, rules) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import bag
-from pricelake.operators.stats import running_totals, stats_as_of
+from pricelake.functions.prices import float_average_in_doubt
+from pricelake.operators.classify import classify_product
+from pricelake.operators.stats import link_totals, running_totals, stats_as_of, valid_observations
+from pricelake.plans.marts import float_vs_exact_avg
+from pricelake.schemas import STORE
 
 
 def _rows(spark, n=3000, seed=3):
@@ -80,3 +84,25 @@ def test_assign_ids_gap_free_under_many_partitions(spark):
     assert sorted(r["id"] for r in got) == list(range(101, 101 + len(rows)))
     by_id = [(r["object"], r["line_no"]) for r in sorted(got, key=lambda r: r["id"])]
     assert by_id == sorted(rows)
+
+
+def test_float_average_is_settled_without_adding_up(spark):
+    draw = random.Random(6)
+    rows = [(k, "s", f"l{draw.randrange(200)}", "2024-01-01", "10:00:00", f"{draw.randrange(100, 10**draw.choice([4, 6, 9])) / 100:.2f}") for k in range(4000)]
+    rows += [(5000 + k, "s", "hot", "2024-01-01", "10:00:00", "0.10") for k in range(1000)] + [(9001, "s", "tie", "2024-01-01", "10:00:00", "1.00"), (9002, "s", "tie", "2024-01-01", "10:00:00", "1.01")]
+    sums = {}
+    for _, _, link, _, _, valor in rows:
+        total, n = sums.get(link, (0.0, 0))
+        sums[link] = (total + float(valor), n + 1)
+    store = spark.createDataFrame(rows, STORE)
+    assert {r.link: r.avg_valor for r in float_vs_exact_avg(store).collect()} == {k: round(t / n, 2) for k, (t, n) in sums.items()}
+    totals = link_totals(valid_observations(store))
+    unsure = {r.link for r in totals.where(float_average_in_doubt("sum_cents", "n")).collect()}
+    assert "tie" in unsure and "hot" not in unsure and len(unsure) < 40
+
+
+def test_many_rules_stay_data(spark):
+    rules = spark.range(100_000).selectExpr("id AS priority", "concat('/p/', id, '?') AS pattern", "concat('product ', id) AS produto")
+    links = spark.createDataFrame([("x/p/77777?a",), ("x/p/5?/p/4?",), ("none",), (None,)], "link string")
+    found = {r.link: r.produto for r in classify_product(links, rules).collect()}
+    assert found == {"x/p/77777?a": "product 77777", "x/p/5?/p/4?": "product 4", "none": "Outro Produto", None: "Outro Produto"}
