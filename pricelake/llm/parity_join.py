@@ -32,6 +32,9 @@ BIT_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 #: 64-bit words of the parity sketch of a whole set, by which candidates are compared first.
 WORDS = 8
 SKETCH = [f"s{i}" for i in range(WORDS)]
+#: Long sets flip every bit of that sketch by chance. They are also compared by one such sketch for each of these
+#: slices of their shingles: every 8th, 64th and 512th by hash.
+SLICES = (8, 64, 512)
 #: Bits of the maps that tell a scan of the texts which documents are to be compared.
 MARKS = 1 << 26
 #: Bands of a set that are joined, out of however many it has.
@@ -70,23 +73,31 @@ def band_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set of hashes as 64-bit words."""
+    odd = np.bincount(((found >> np.uint64(8)) % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
+
+
 def _sketches(n_words: int, percent: int):
-    """For each row: id, set size, a 128-bit print of the set, the parity sketch of the whole set, and the band keys."""
+    """For each row: id, set size, a 128-bit print of the set, the parity sketch of the whole set, those of its slices, and the band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, j - i) for b in batches for i, j in runs(text_bytes(b.column(1))[1])):
-            sizes, prints, bits, keys = [], [], [], []
+            sizes, prints, bits, slices, keys = [], [], [], [], []
             for found in shingle_sets(batch.column(1), n_words):
                 sizes.append(len(found))
                 prints.append((found.sum(), np.bitwise_xor.reduce(mix(found + np.uint64(1)))))
-                odd = np.bincount(((found >> np.uint64(8)) % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view("<i8"))
+                bits.append(parity_bits(found))
+                slices += [parity_bits(found[(found >> np.uint64(20)) % np.uint64(s) == 0]) for s in SLICES]
                 keys.append(band_keys(found, percent))
             ends = np.cumsum([0, *map(len, keys)])
             flat = pa.array(np.concatenate(keys).view(np.int64))
             prints, bits = np.array(prints, np.uint64).view(np.int64), np.array(bits, np.int64)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), *[pa.array(np.ascontiguousarray(x)) for x in (*prints.T, *bits.T)]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["id", "n", "p0", "p1", *SKETCH, "keys"])
+            starts = pa.array(np.arange(len(sizes) + 1) * WORDS * len(SLICES), pa.int32())
+            lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(slices))), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)]
+            yield pa.RecordBatch.from_arrays([*columns, *lists], ["id", "n", "p0", "p1", *SKETCH, "slices", "keys"])
 
     return run
 
@@ -126,6 +137,21 @@ def _similar_enough(a: str, b: str, percent: int):
     return (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")) & ((100 + percent) * apart <= (100 - percent) * size)
 
 
+def _slices_agree(a: str, b: str, percent: int):
+    """Whether the slices' sketches allow a pair to be similar.
+
+    A slice holds its share of the shingles in which a pair differs, give or
+    take; the room left for chance excludes a similar pair about once in 10**12.
+    """
+    agree = F.lit(True)
+    for k, s in enumerate(SLICES):
+        words = range(k * WORDS, (k + 1) * WORDS)
+        apart = sum(F.bit_count(F.get(f"{a}.slices", F.lit(i)).bitwiseXOR(F.get(f"{b}.slices", F.lit(i)))) for i in words)
+        share = (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")) / (100 + percent) / s
+        agree = agree & (apart <= share + 7 * F.sqrt(share) + 10)
+    return agree
+
+
 def _mark(ids: DataFrame) -> np.ndarray:
     """A bitmap of the hashes of ids: at most MARKS / 64 rows reach the driver, whatever the input."""
     bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
@@ -136,12 +162,15 @@ def _mark(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def _links(rows: DataFrame, pairs: DataFrame, n_words: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, pairs: DataFrame, sketches: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The rows of `pairs` (a, b and more) whose whole sets are similar enough.
 
+    Pairs that the sketches of the slices rule out are dropped first.
     Sets are made again from the texts, in the tasks that read them, for
     marked documents only. So texts are never shuffled, and sets once for each side.
     """
+    a, b = (sketches.select(F.col("id").alias(c), F.struct("n", "slices").alias(f"_{c}")) for c in "ab")
+    pairs = staged(pairs.join(a, "a").join(b, "b").filter(_slices_agree("_a", "_b", percent)).select(pairs.columns), "likely-pairs")
     first, second = (_mark(pairs.select(F.col(c).alias("id"))) for c in "ab")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +210,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     groups don't produce all their pairs.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    kind = ", ".join(f"{c} long" for c in ["id", "n", "p0", "p1", *SKETCH]) + ", keys array<long>"
+    kind = ", ".join(f"{c} long" for c in ["id", "n", "p0", "p1", *SKETCH]) + ", slices array<long>, keys array<long>"
     sketches = staged(rows.mapInArrow(_sketches(n_words, percent), kind), "sketches")
     full = sketches.filter("n > 0 and id is not null")
     firsts = staged(full.groupBy("n", "p0", "p1").agg(F.min("id").alias("first")), "equal-sets")
@@ -189,14 +218,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
 
     keys = own.select(F.explode("keys").alias("key"), "id").repartition("key").sortWithinPartitions("key", "id")
     shared = staged(keys.mapInArrow(_shared, "key long, id long, pivot long"), "shared-bands")
-    small = own.drop("keys", "p0", "p1").join(shared.select("id").distinct(), "id", "left_semi")
+    small = own.drop("keys", "slices", "p0", "p1").join(shared.select("id").distinct(), "id", "left_semi")
 
     # Of a document's pivots, the one with which it shares most bands is likeliest to be similar.
     pivots = shared.filter("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("bands"))
     pairs = pivots.groupBy(F.col("id").alias("b")).agg(F.max(F.struct("bands", (-F.col("pivot")).alias("low"))).alias("best")).select((-F.col("best.low")).alias("a"), "b")
     a, b = (small.select(F.col("id").alias(c), F.struct("n", *SKETCH).alias(f"_{c}")) for c in "ab")
     pairs = pairs.join(a, "a").join(b, "b").filter(_similar_enough("_a", "_b", percent)).select("a", "b")
-    near = staged(_links(rows, staged(pairs, "pivot-pairs"), n_words, percent), "pivot-links")
+    near = staged(_links(rows, pairs, own, n_words, percent), "pivot-links")
 
     # A pivot is smaller than its documents and each has one at most, so these links are a forest.
     trees = roots(near.select(F.col("b").alias("id"), F.col("a").alias("parent")))
@@ -205,7 +234,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     rest = staged(grouped.join(mixed, "key").join(small, "id"), "mixed-bands")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _similar_enough("x", "y", percent)
     pairs = rest.alias("x").join(rest.alias("y"), meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), F.col("x.component").alias("low"), F.col("y.component").alias("high")).distinct()
-    joined = components(_links(rows, staged(pairs, "mixed-pairs"), n_words, percent).select(F.col("low").alias("a"), F.col("high").alias("b")))
+    joined = components(_links(rows, pairs, own, n_words, percent).select(F.col("low").alias("a"), F.col("high").alias("b")))
     groups = trees.join(joined.select(F.col("id").alias("component"), F.col("component").alias("least")), "component", "left")
     groups = groups.select("id", F.coalesce("least", "component").alias("component")).unionAll(joined)
 
