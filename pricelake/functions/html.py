@@ -21,6 +21,14 @@ _NON_CONTENT = (
 )
 
 
+# A start tag up to its first class attribute. Of several class attributes the first counts, as in browsers.
+# All repeated groups are possessive: they take no stack, however long a tag.
+_TO_CLASS = r"<[A-Za-z](?:[^\s>\"']++|\"[^\"]*+\"|'[^']*+'|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*(?:"
+_TO_TEXT = r")(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>([^<]*)"
+# Any start tag with classes (group 1, or 2 in single quotes) and the text after it (group 3).
+CLASSED_TAG = _TO_CLASS + r"\"([^\"]*+)\"|'([^']*+)'" + _TO_TEXT
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -37,8 +45,6 @@ def _quote(token: str) -> str:
 def class_pattern(tokens) -> str:
     """Java regex matching the first start tag carrying every class token.
 
-    Of several class attributes in a tag, the first counts, as in browsers.
-    All repeated groups are possessive: they take no stack, however long a tag.
     Group 1 (double quotes) or the single-quoted branch selects the class
     attribute; the last group captures the element text up to the next '<'.
     """
@@ -54,11 +60,7 @@ def class_pattern(tokens) -> str:
         )
         return rf"{q}{looks}[^{q}]*{q}"
 
-    return (
-        r"<[A-Za-z](?:[^\s>\"']++|\"[^\"]*+\"|'[^']*+'|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*(?:"
-        + value('"') + "|" + value("'")
-        + r")(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>([^<]*)"
-    )
+    return _TO_CLASS + value('"') + "|" + value("'") + _TO_TEXT
 
 
 def class_text(html, tokens, cleaned: bool = False) -> Column:

@@ -4,8 +4,8 @@ Each function takes a session and a folder holding ``price_obs``,
 ``product_rules``, ``mart_snapshot_prev``, ``captured_pages``,
 ``watchlist``, ``shop_sites`` and ``lake_lines`` as ``<name>.parquet``,
 and returns a DataFrame. They read the whole tables. ``price_snapshot``,
-``upsert_snapshot_job``, ``price_history``, ``mart_rejects`` and
-``collect_observations`` store what they return, and their rejects beside it,
+``upsert_snapshot_job``, ``price_history``, ``mart_rejects``,
+``suspect_prices``, ``collect_observations`` and ``collect_unknown_shops`` store what they return, and their rejects beside it,
 in a new catalog below the session's checkpoint folder; to keep a catalog of
 your own up to date, use ``pricelake.plans.refresh``.
 """
@@ -19,7 +19,7 @@ from pricelake.functions.prices import parse_price as parse_price_col
 from pricelake.functions.prices import zero_if_null as zero_if_null_col
 from pricelake.functions.times import format_display_time as display_col
 from pricelake.functions.times import format_iso_time as iso_col
-from pricelake.operators import compare, periods, stats
+from pricelake.operators import compare, listings, periods, stats, suspects
 from pricelake.operators.classify import classify_product as classify
 from pricelake.operators.merge import update_matched
 from pricelake.plans import marts, refresh
@@ -301,3 +301,20 @@ def build_cost_daily(spark: SparkSession, d: str) -> DataFrame:
 def compare_shops(spark: SparkSession, d: str) -> DataFrame:
     """Each Amazon listing with the cheapest Mercado Livre offer of the same product."""
     return compare.compare_shops(_store(spark, d), _shops(spark, d))
+
+
+def suspect_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Stored prices above twice or below half the median of their link, as stored next to the marts."""
+    root = f"{scratch_path(spark, 'catalog')}/rejects/suspects"
+    tables.replace(suspects.suspect_prices(_store(spark, d)), root)
+    return tables.read_table_version(spark, root)
+
+
+def listing_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Every shop listing with all its links, rows and price range."""
+    return listings.listing_catalog(_watchlist(spark, d), _pages(spark, d), _store(spark, d), _shops(spark, d))
+
+
+def collect_unknown_shops(spark: SparkSession, d: str) -> DataFrame:
+    """Prices of shops without known markup, as appended to a lake."""
+    return refresh.collect_unknown_shops(spark, _pages(spark, d), _shops(spark, d), f"{scratch_path(spark, 'catalog')}/lake")

@@ -458,3 +458,53 @@ matches AS (
 SELECT a.link, a.price, count(m.other) AS offers, arg_min(m.other, (m.price, m.other)) AS best_link, min(m.price) AS best_price
 FROM listings a LEFT JOIN matches m ON m.link = a.link GROUP BY a.link, a.price
 """
+
+SUSPECT_PRICES_SQL = _VALID + """,
+medians AS (SELECT link, median(CAST(cents AS DOUBLE)) AS m FROM v GROUP BY link HAVING count(*) >= 3)
+SELECT id, link, CAST(cents AS DOUBLE) / 100 AS price, m / 100 AS median
+FROM v JOIN medians USING (link) WHERE cents > 2 * m OR 2 * cents < m
+"""
+
+LISTING_CATALOG_SQL = f"""
+WITH rows AS (
+  SELECT trim(url, ' ') AS link, 'w' AS kind, NULL AS id, NULL AS price FROM watchlist
+  UNION ALL SELECT trim(url, ' '), 'p', NULL, NULL FROM captured_pages
+  UNION ALL SELECT trim(link, ' '), 'o', id, CAST({_REPAIRED} AS DOUBLE) FROM price_obs
+),
+tagged AS (
+  SELECT *, coalesce((SELECT arg_min(h.site, h.site_id) FROM shop_sites h WHERE contains(link, h.host_pattern)), '') AS site,
+         regexp_extract(link, '^[^?#]*') AS cut
+  FROM rows
+),
+coded AS (
+  SELECT *, coalesce(nullif(CASE site WHEN 'Mercado Livre' THEN regexp_extract(cut, '/MLB-?([0-9]+)', 1)
+                                      WHEN 'Amazon' THEN split_part(split_part(cut || '/dp/', '/dp/', 2), '/', 1) END, ''), cut) AS code
+  FROM tagged
+)
+SELECT site, code, count(DISTINCT link) AS links, count(*) FILTER (WHERE kind = 'w') AS watched, count(*) FILTER (WHERE kind = 'p') AS pages,
+       count(*) FILTER (WHERE kind = 'o') AS observations, arg_max(price, (id, price)) FILTER (WHERE price IS NOT NULL) AS last_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM coded GROUP BY site, code
+"""
+
+COLLECT_UNKNOWN_SHOPS_SQL = f"""
+WITH pages AS (
+  SELECT page_id, url, fetched_at, lower(regexp_extract(CASE WHEN contains(url, '://') THEN url[instr(url, '://') + 3:] ELSE url END, '^[^/?#]*')) AS site,
+         regexp_extract_all({_CLEAN}, {_TAG}, 1) AS attrs, regexp_extract_all({_CLEAN}, {_TAG}, 2) AS texts
+  FROM captured_pages WHERE url IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_sites WHERE contains(url, host_pattern))
+),
+tags AS (SELECT page_id, site, unnest(attrs) AS a, unnest(texts) AS text, generate_subscripts(attrs, 1) AS place FROM pages),
+tokens AS (
+  SELECT page_id, site, text, place, unnest(string_split_regex(regexp_extract(a, {_CLASS}, 1) || regexp_extract(a, {_CLASS}, 2), '\\s+')) AS class
+  FROM tags
+),
+firsts AS (SELECT page_id, site, class, arg_min(text, place) AS text FROM tokens WHERE class <> '' GROUP BY page_id, site, class),
+bare AS (SELECT *, regexp_replace(regexp_replace(text, '^[\\s ]*(R\\$)?[\\s ]*', ''), '[\\s ]+$', '') AS b FROM firsts),
+priced AS (
+  SELECT page_id, site, class, replace(left(b, length(b) - 3), '.', '') || '.' || right(b, 2) AS valor
+  FROM bare WHERE regexp_full_match(b, '[0-9][0-9.]*[.,][0-9]{{2}}')
+),
+best AS (SELECT site, arg_min(class, (-n, class)) AS class FROM (SELECT site, class, count(*) AS n FROM priced GROUP BY site, class) GROUP BY site)
+SELECT page_id, site, class, url AS link, strftime(fetched_at, '%Y-%m-%d') AS data, strftime(fetched_at, '%H:%M:%S') AS hora, valor
+FROM priced JOIN best USING (site, class) JOIN (SELECT page_id, url, fetched_at FROM pages) USING (page_id)
+"""

@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.corrections import correct_prices
 from pricelake.operators.extract import judge_watched
+from pricelake.operators.markup import class_prices, observations_by_class, unknown_shop_pages
 from pricelake.operators.repair import judge_stored
 from pricelake.plans import load as load_plan
 from pricelake.plans import marts
@@ -206,3 +208,42 @@ def repair_store(spark: SparkSession, store: str | DataFrame, shops, store_root:
     kept = judged.where(F.col("reason").isNull())
     tables.replace(kept.select("id", F.col("shop").alias("site"), *KEY, F.col("price").alias("valor")), store_root)
     return tables.read_table_version(spark, store_root, STORE)
+
+
+def apply_corrections(spark: SparkSession, rows: DataFrame, store_root: str, rules, history_root: str) -> DataFrame:
+    """Give stored observations the prices that the lake delivered last, and bring the history mart up to date.
+
+    Returns the history rows that are new or have changed. Only links with a
+    corrected price are computed again. The history is replaced before the
+    store, so a run that stopped in between finds the same corrections again.
+    Without corrections both tables stay as they are.
+    """
+    path = scratch_path(spark, "corrected-store")
+    correct_prices(read_store(spark, store_root), rows).write.parquet(path)
+    corrected = spark.read.parquet(path)
+    links = corrected.where("changed").select("link").distinct()
+    history = tables.read_table_version(spark, history_root, HISTORY)
+    fresh = marts.price_history(corrected.drop("changed").join(links, "link", "left_semi"), rules)
+    held = history.alias("held")
+    same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"held.{c}")) for c in history.columns if c != "id"]
+    fresh = fresh.alias("fresh").join(held, [F.col("fresh.id") == F.col("held.id"), *same], "left_anti")
+    path = scratch_path(spark, "corrected-history")
+    fresh.write.parquet(path)
+    fresh = spark.read.schema(HISTORY).parquet(path)
+    if not fresh.isEmpty():
+        tables.replace(history.join(fresh.select("id"), "id", "left_anti").select(history.columns).unionByName(fresh), history_root)
+    if not links.isEmpty():
+        tables.replace(corrected.select(*[f.name for f in STORE.fields]), store_root)
+    return fresh
+
+
+def collect_unknown_shops(spark: SparkSession, pages: DataFrame, shops, lake: str) -> DataFrame:
+    """Append the prices of shops without known markup to the lake, in page order; return them with their page and class.
+
+    Pages are parsed once, into a scratch table of the prices that their classes show.
+    """
+    path = scratch_path(spark, "class-prices")
+    class_prices(unknown_shop_pages(pages, shops)).write.parquet(path)
+    found = observations_by_class(spark.read.parquet(path))
+    append_lake(found.orderBy("page_id"), lake)
+    return found

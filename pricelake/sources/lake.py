@@ -29,6 +29,14 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Fields are written untrimmed and quoted when they hold a comma or a quote (doubled inside).
+CSV_WRITE = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": '""',
+}
 
 
 def empty_lake(spark: SparkSession) -> DataFrame:
@@ -189,16 +197,7 @@ def append_lake(df: DataFrame, path: str, header: bool = False, batch: str | Non
     name = batch or next_batch_name(fs.list_names(spark, path))
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     out = df.select(*[F.col(c).cast("string") for c in OBSERVATION_FIELDS])
-    (
-        out.write.mode("errorifexists")
-        .option("header", "true" if header else "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", '""')
-        .csv(staging)
-    )
+    out.write.mode("errorifexists").options(**CSV_WRITE, header="true" if header else "false").csv(staging)
     final = f"{path.rstrip('/')}/{name}"
     fs.rename(spark, staging, final)
     return final

@@ -46,6 +46,9 @@ PAIRS = [
     (jobs.price_periods, jobs_sql.PRICE_PERIODS_SQL),
     (jobs.build_cost_daily, jobs_sql.BUILD_COST_DAILY_SQL),
     (jobs.compare_shops, jobs_sql.COMPARE_SHOPS_SQL),
+    (jobs.suspect_prices, jobs_sql.SUSPECT_PRICES_SQL),
+    (jobs.listing_catalog, jobs_sql.LISTING_CATALOG_SQL),
+    (jobs.collect_unknown_shops, jobs_sql.COLLECT_UNKNOWN_SHOPS_SQL),
 ]
 
 
