@@ -179,16 +179,20 @@ def _packed(rows: DataFrame, capacity: int, source_share: float, turn: int) -> D
 def _with_texts(sequences: DataFrame, docs: DataFrame, capacity: int, text_col: str) -> DataFrame:
     """Add the pieces' texts to the sequences, an empty line between.
 
-    Each text is shuffled once, however many copies it has. One with very
-    many copies is sent to several tasks, which share its sequences.
+    Each text is joined once, however many copies it has. One with very many
+    copies is sent to several tasks, which share its sequences.
     """
     places = sequences.select("sequence_id", F.posexplode(F.arrays_zip(*TEXT)).alias("place", "piece")).select("sequence_id", "place", "piece.*")
+    texts = _cut(docs.select(*_hashed(text_col)), capacity, "text", StringType()).drop("size")
     hot = staged(places.groupBy(*TEXT).agg(F.ceil(F.count("*") / COPIES).alias("parts")).filter("parts > 1"), "frequent-texts")
-    part = F.pmod(F.xxhash64("sequence_id"), F.coalesce("parts", F.lit(1)))
-    places = places.join(hot, TEXT, "left").withColumn("part", part).drop("parts")
-    texts = _cut(docs.select(*_hashed(text_col)), capacity, "text", StringType()).drop("size").dropDuplicates(TEXT)
-    texts = texts.join(hot, TEXT, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
-    joined = places.join(texts, [*TEXT, "part"]).groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("pieces"))
+    if hot.isEmpty():
+        joined = places.join(texts.dropDuplicates(TEXT), TEXT)
+    else:
+        joined = places.join(hot, TEXT, "left_anti").join(texts.join(hot, TEXT, "left_anti").dropDuplicates(TEXT), TEXT)
+        spread = texts.join(hot, TEXT).dropDuplicates(TEXT).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+        dealt = places.join(hot, TEXT).withColumn("part", F.pmod(F.xxhash64("sequence_id"), "parts")).drop("parts")
+        joined = joined.unionByName(dealt.join(spread, [*TEXT, "part"]).drop("part"))
+    joined = joined.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("pieces"))
     return sequences.join(joined.select("sequence_id", F.array_join("pieces.text", "\n\n").alias("text")), "sequence_id")
 
 

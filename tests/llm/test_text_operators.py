@@ -178,6 +178,17 @@ def test_sequences_left_open_are_packed_again(spark, odd_docs, monkeypatch):
     assert len({r.sequence_id for r in found}) == len(found) <= 1.1 * sum(map(len, texts.values())) / 200
 
 
+def test_texts_with_many_copies_reach_all_their_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "COPIES", 3)
+    texts = ["same  words\nhere"] * 20 + [" ".join(f"w{k}" for k in range(25))] * 5 + ["once", None, ""]
+    docs = spark.createDataFrame([(k, t, f"s{k % 3}") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = packing.pack_documents(docs, capacity=10, cluster_col="doc_id").collect()
+    assert sum(len(r.doc_ids) for r in found) == 20 + 5 * 3 + 1
+    for r in found:
+        own = [" ".join((texts[i] or "").split()[a : a + n]) for i, a, n in zip(r.doc_ids, r.first_words, r.sizes, strict=True)]
+        assert [" ".join(t.split()) for t in r.text.split("\n\n")] == own
+
+
 def test_personal_data_equals_patterns():
     # Addresses and numbers are made up for the test.
     text = "a.b@c.de, x@y, +49 (30) 1234567, host 1.2.3.4, no 999.1.1.1, card 4111 1111 1111 1111, not 4111-1111-1111-1112"
