@@ -45,7 +45,7 @@ def sampling_key(id_col: str, text_col: str, seed: int) -> Column:
 
 
 def _taken(rows: DataFrame, share: float, most: float) -> DataFrame:
-    """Add source_size, target, epochs and part (the words taken beside whole epochs) to rows of source, size and key."""
+    """Add source_size, target, epochs and part (its size if a document is taken once more beside whole epochs, else 0) to rows of source, size and key."""
     rows = rows.withColumn("_group", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     sizes = rows.groupBy("_group", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     targets = source_targets(sizes, share, most).drop("source")
@@ -60,7 +60,8 @@ def _taken(rows: DataFrame, share: float, most: float) -> DataFrame:
     inside = F.sum("size").over(Window.partitionBy("_group", "_bucket").orderBy(F.desc("key"), "id", "size").rowsBetween(Window.unboundedPreceding, -1))
     rows = keyed(rows).join(sums, ["_group", "_bucket"]).withColumn("_earlier", F.col("_before") + F.coalesce(inside, F.lit(0)))
     rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long") - F.col("_earlier")
-    return rows.withColumn("part", F.least("size", F.greatest(rest, F.lit(0))).cast("long")).drop("_group", "_bucket", "_rows", "_before", "_earlier")
+    # The document that crosses the target is taken if that ends nearer to it.
+    return rows.withColumn("part", F.when(rest * 2 >= F.col("size"), F.col("size")).otherwise(0).cast("long")).drop("_group", "_bucket", "_rows", "_before", "_earlier")
 
 
 def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> list[Column]:
@@ -72,8 +73,9 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
 
     The mix holds share * all words, divided among the sources by
     `source_targets`. A source first gives whole epochs; for what is left of
-    its target, documents follow in order of their sampling key, and the last
-    one gives its first words only, so the target is met to the word.
+    its target, whole documents follow in order of their sampling key. The last
+    one is taken or left out, whichever ends nearer to the target, so a source
+    misses it by half a document at most.
     Returns the id, size, source_size, target and taken. A null text has size
     0 and is never taken; a null source is a source; equal rows each count.
     """
@@ -85,12 +87,9 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
 def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed documents themselves, with all columns of `docs`; see `mixture`.
 
-    A document appears once for each epoch, and once more, perhaps cut to its
-    first words, for the fractional part.
+    A document appears, whole, once for each epoch, and once more if the
+    fractional part takes it.
     """
     rows = docs.select(F.struct("*").alias("row"), *_sized(docs, id_col, text_col, source_col, seed))
-    text = F.col(f"row.{text_col}")
-    part = F.when(F.col("part") == F.col("size"), text).otherwise(F.array_join(F.slice(words(text), F.lit(1), F.col("part").cast("int")), " "))
-    texts = F.concat(F.when(F.col("size") > 0, F.array_repeat(text, F.col("epochs"))).otherwise(F.array().cast("array<string>")), F.when(F.col("part") > 0, F.array(part)).otherwise(F.array().cast("array<string>")))
-    found = _taken(rows, share, most).select("row", F.explode(texts).alias("_text"))
-    return found.select(*[F.col("_text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
+    times = F.when(F.col("size") > 0, F.col("epochs") + (F.col("part") > 0).cast("int")).otherwise(0)
+    return _taken(rows, share, most).select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

@@ -108,8 +108,10 @@ def test_mixture_meets_its_targets(odd_docs):
     for r in rows:
         assert r.taken <= 2 * r["size"]
         taken[r.source_size], target[r.source_size] = taken[r.source_size] + r.taken, r.target
-    assert all(abs(taken[s] - target[s]) <= 1 for s in taken)
+    longest = {s: max(r["size"] for r in rows if r.source_size == s) for s in taken}
+    assert all(abs(taken[s] - target[s]) <= longest[s] / 2 + 1 for s in taken)
     mixed = mixing.mix(odd_docs)
+    assert {r.text for r in mixed.collect()} <= {r.text for r in odd_docs.collect()}  # no text is cut
     assert mixed.columns == odd_docs.columns
     assert sum(len(words(r.text)) for r in mixed.collect()) == sum(taken.values())
 
