@@ -37,27 +37,29 @@ def _rule_pairs(rules) -> list[dict]:
     return [{"priority": i, "pattern": pat, "produto": prod} for i, (pat, prod) in enumerate(ordered)]
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | None,
-           available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
 def stream_load_lake(spark: SparkSession, lake: str, store_root: str, checkpoint: str,
-                     rejects_root: str | None = None, files_per_batch: int = 4,
-                     available_now: bool = True, header: str = load_plan.AUTO) -> StreamingQuery:
+                     rejects_root: str | None = None, files_per_batch: int | None = None,
+                     bytes_per_batch: int = 1 << 30, available_now: bool = True, header: str = load_plan.AUTO) -> StreamingQuery:
     """Load CSV objects as they arrive in the lake into the store.
 
-    Each micro-batch holds whole objects; its lines are numbered per
+    Each micro-batch holds whole objects, of ``bytes_per_batch`` together, or
+    ``files_per_batch`` of them where that is given: every batch compares its
+    keys with the store, so many small objects are taken at once. Its lines are numbered per
     object, parsed, de-duplicated against the store (which already holds
     every earlier batch, so a replayed batch adds nothing) and appended
     with ids continuing the store's. ``header='skip_first'`` drops the first
     line of the first micro-batch only.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     raw = (
         spark.readStream.format("text").option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
         .load(lake)
@@ -82,7 +84,7 @@ def stream_load_lake(spark: SparkSession, lake: str, store_root: str, checkpoint
         tables.append(new, store_root)
         lines.unpersist()
 
-    return _start(raw, handle, checkpoint, files_per_batch, available_now)
+    return _start(raw, handle, checkpoint, available_now)
 
 
 def _store_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
@@ -108,7 +110,7 @@ def stream_price_history(spark: SparkSession, source: str, rules, history_root:
         tables.append(added, history_root)
         tables.replace(new_state.checkpoint(eager=True), state_root)
 
-    return _start(_store_stream(spark, source, files_per_batch), handle, checkpoint, files_per_batch, available_now)
+    return _start(_store_stream(spark, source, files_per_batch), handle, checkpoint, available_now)
 
 
 def merge_product_state(old: DataFrame, batch_valid: DataFrame) -> DataFrame:
@@ -188,4 +190,4 @@ def stream_price_snapshot(spark: SparkSession, source: str, rules, snapshot_root
         fresh = snapshot_from_state(new_products, new_links)
         tables.replace(upsert_snapshot(prior, fresh).checkpoint(eager=True), snapshot_root)
 
-    return _start(_store_stream(spark, source, files_per_batch), handle, checkpoint, files_per_batch, available_now)
+    return _start(_store_stream(spark, source, files_per_batch), handle, checkpoint, available_now)

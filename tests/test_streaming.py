@@ -129,3 +129,17 @@ def test_history_goes_on_after_a_stop_between_its_two_writes(spark, tmp_path):
     refresh.extend_history(spark, store, RULES, hist, state)
     expected = bag(marts.price_history(spark.createDataFrame(rows, STORE), RULES).collect())
     assert bag(tables.read_table_version(spark, hist, HISTORY).collect()) == expected
+
+
+def test_lake_stream_takes_many_small_objects_at_once(spark, tmp_path):
+    lake = tmp_path / "lake"
+    for b in range(9):
+        d = lake / f"batch-{b:04d}"
+        d.mkdir(parents=True)
+        (d / "spider.csv").write_text(f"s,https://x.example/p/{b},2024-01-01,10:00:00,{b}.00\n", encoding="utf-8")  # made up
+        os.utime(d / "spider.csv", (1_600_000_000 + b * 10,) * 2)
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    streams.stream_load_lake(spark, str(lake), store, ckpt).awaitTermination()
+    got = tables.read_table_version(spark, store, STORE).orderBy("id").collect()
+    assert [(r["id"], r["valor"]) for r in got] == [(b + 1, f"{b}.00") for b in range(9)]
+    assert [f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()] == ["0"]
