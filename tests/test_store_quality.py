@@ -3,6 +3,9 @@
 import random
 from statistics import median
 
+from pyspark.sql import functions as F
+
+from pricelake.operators.corrections import rows_of_changed_links
 from pricelake.operators.listings import listing_catalog
 from pricelake.operators.markup import class_prices, observations_by_class, unknown_shop_pages
 from pricelake.operators.suspects import suspect_prices
@@ -70,6 +73,22 @@ def test_corrections_reach_store_and_history_once(spark, tmp_path):
     assert {r.id: r.valor for r in refresh.read_store(spark, root).collect()} == held
 
 
+def test_rows_of_a_hot_changed_link_are_spread(spark):
+    # Made-up rows: link 'hot' has one changed row, link 'calm' none.
+    rows = [(i, "hot" if i % 3 else "calm", i == 40) for i in range(400)]
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = rows_of_changed_links(spark.createDataFrame(rows, "id long, link string, changed boolean"), chunk_ids=10)
+        got = found.select("id", "link", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted((r.id, r.link) for r in got) == [(i, link) for i, link, _ in rows if link == "hot"]
+    assert len({r.task for r in got}) > 1
+
+
 def test_compacted_lake_keeps_order_and_is_stable(spark, tmp_path):
     lake = tmp_path / "lake"
     draw, arrived, lines = random.Random(3), [], 0
