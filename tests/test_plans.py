@@ -57,6 +57,10 @@ def test_history_windows_are_partitioned(spark, sf01):
     assert windows and all("windowspecdefinition(link" in w for w in windows)
 
 
+def test_watched_urls_are_not_multiplied_for_the_join(spark, sf01):
+    assert "Generate" not in _plan(jobs.scan_watched_pages(spark, sf01))
+
+
 def test_dedup_and_latest_are_partial_aggregates(spark, sf01):
     plan = _plan(jobs.latest_per_product(spark, sf01))
     assert "partial_max_by" in plan or "partial_" in plan
