@@ -151,13 +151,14 @@ def scan_watched_pages(pages: DataFrame, watchlist: DataFrame, spread: int = SPR
 
     Where the watchlist is too long to be sent to every task, pages are
     shuffled by URL, those of one URL dealt to ``spread`` tasks by their id.
-    A watched URL goes only to those tasks that have pages of it.
+    A watched URL goes only to those tasks that have pages of it. They look
+    pages up among their watched URLs, so that pages are never sorted.
     """
     watched = watchlist.select(watched_url("url").alias("_w")).distinct()
     part = F.pmod(F.xxhash64("page_id"), F.lit(spread)).cast("int")
     dealt = pages.select(page_url("url").alias("_w"), part.alias("_part")).distinct().join(watched, "_w", "left_semi")
     own = F.pmod(F.xxhash64(pages["page_id"]), F.lit(spread)).cast("int")
-    return pages.join(dealt, (page_url(pages["url"]) == dealt["_w"]) & (own == dealt["_part"]), "left_semi")
+    return pages.join(dealt.hint("shuffle_hash"), (page_url(pages["url"]) == dealt["_w"]) & (own == dealt["_part"]), "left_semi")
 
 
 def collected_price(site: Column, collector: Column, whole: Column, cents: Column) -> Column:

@@ -62,6 +62,15 @@ def test_watched_urls_are_not_multiplied_for_the_join(spark, sf01, job):
     assert "Generate" not in _plan(job(spark, sf01))
 
 
+def test_pages_are_not_sorted_to_find_watched_ones(spark, sf01):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(jobs.scan_watched_pages(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan
+
+
 def test_dedup_and_latest_are_partial_aggregates(spark, sf01):
     plan = _plan(jobs.latest_per_product(spark, sf01))
     assert "partial_max_by" in plan or "partial_" in plan
