@@ -114,10 +114,16 @@ def stream_price_history(spark: SparkSession, source: str, rules, history_root:
 
 
 def merge_product_state(old: DataFrame, batch_valid: DataFrame) -> DataFrame:
-    """Per product: last valid row by id and lowest valid id, over old state and a new batch."""
-    fresh = batch_valid.groupBy("produto").agg(
+    """Per product: last valid row by id and lowest valid id, over old state and a new batch.
+
+    The ids are found first, since rows would have to be sorted by product to
+    carry their other columns through a group-by.
+    """
+    ends = batch_valid.groupBy(F.col("produto").alias("_produto")).agg(F.max("id").alias("_id"), F.min("id").alias("first_id"))
+    newest = F.col("produto").eqNullSafe(F.col("_produto")) & F.col("id").eqNullSafe(F.col("_id"))
+    fresh = batch_valid.join(F.broadcast(ends), newest).groupBy("produto").agg(
         F.max_by(F.struct("id", "link", "cents", "data", "hora"), "id").alias("last"),
-        F.min("id").alias("first_id"),
+        F.min("first_id").alias("first_id"),
     )
     both = old.select("produto", "last", "first_id").unionByName(fresh)
     return both.groupBy("produto").agg(

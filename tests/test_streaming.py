@@ -2,6 +2,7 @@
 
 import os
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -143,3 +144,14 @@ def test_lake_stream_takes_many_small_objects_at_once(spark, tmp_path):
     got = tables.read_table_version(spark, store, STORE).orderBy("id").collect()
     assert [(r["id"], r["valor"]) for r in got] == [(b + 1, f"{b}.00") for b in range(9)]
     assert [f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()] == ["0"]
+
+
+def test_a_batch_is_not_sorted_for_the_last_row_of_each_product(spark):
+    # Made-up rows: id, link, product, date, time and cents.
+    rows = [(i, f"https://x.example/{i % 3}", f"p{i % 2}", "2024-01-01", f"10:00:{i:02d}", Decimal(i * 100)) for i in range(1, 10)]
+    valid = spark.createDataFrame(rows, "id long, link string, produto string, data string, hora string, cents decimal(38,0)")
+    out = streams.merge_product_state(spark.createDataFrame([], streams.PRODUCT_STATE), valid)
+    assert sorted((r.produto, r["last"].id, int(r["last"].cents), r.first_id) for r in out.collect()) == [("p0", 8, 800, 2), ("p1", 9, 900, 1)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Only rows that the join with each product's highest id leaves are sorted.
+    assert "BroadcastHashJoin" in plan[plan.rindex("partial_max_by"):]
