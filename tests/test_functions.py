@@ -72,6 +72,13 @@ def test_avg_half_up(spark):
     assert got == [2.68, 0.01, 0.01, None, (10**16 + 2) // 2 / 100]
 
 
+def test_average_is_the_same_on_both_sides_of_its_fast_range(spark):
+    rnd = random.Random(5)
+    rows = [(10**15 + rnd.randint(-10**6, 10**6), rnd.randint(1, 10**6)) for _ in range(500)] + [(rnd.randint(0, 10**9), rnd.randint(1, 99)) for _ in range(500)]
+    got = [r[0] for r in spark.createDataFrame(rows, "s long, n long").select(avg_half_up("s", "n")).collect()]
+    assert got == [(2 * s + n) // (2 * n) / 100 for s, n in rows]
+
+
 def test_text_ends_and_time_zones(spark):
     row = spark.createDataFrame([("1899,90\n", "12.5\n", "9" * 25)], "a string, b string, c string")
     got = row.select(normalize_price("a"), parse_price("b"), parse_price("c")).first()

@@ -106,3 +106,16 @@ def test_many_rules_stay_data(spark):
     links = spark.createDataFrame([("x/p/77777?a",), ("x/p/5?/p/4?",), ("none",), (None,)], "link string")
     found = {r.link: r.produto for r in classify_product(links, rules).collect()}
     assert found == {"x/p/77777?a": "product 77777", "x/p/5?/p/4?": "product 4", "none": "Outro Produto", None: "Outro Produto"}
+
+
+def test_columns_of_a_link_are_worked_out_once_per_range(spark):
+    df = _rows(spark)
+    seen = []
+
+    def describe(links):
+        seen.append(links)
+        return links.withColumn("size", F.length("link"))
+
+    got = running_totals(df, chunk_ids=3000, describe=describe)
+    assert bag(got.select("id", "size").collect()) == bag(df.select("id", F.length("link")).collect())
+    assert seen[0].count() == df.select("link", F.floor(F.col("id") / 3000)).distinct().count()
