@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import bag
 from pricelake.functions.prices import float_average_in_doubt
+from pricelake.operators import stats
 from pricelake.operators.classify import classify_product
 from pricelake.operators.stats import link_totals, running_totals, stats_as_of, valid_observations
 from pricelake.plans.marts import float_vs_exact_avg
@@ -119,3 +120,11 @@ def test_columns_of_a_link_are_worked_out_once_per_range(spark):
     got = running_totals(df, chunk_ids=3000, describe=describe)
     assert bag(got.select("id", "size").collect()) == bag(df.select("id", F.length("link")).collect())
     assert seen[0].count() == df.select("link", F.floor(F.col("id") / 3000)).distinct().count()
+
+
+def test_more_rows_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stats, "TASK_ROWS", 100)
+    df = _rows(spark)
+    got = running_totals(df, chunk_ids=100, many_rows=3000)
+    assert got.select(F.spark_partition_id()).distinct().count() > 4
+    assert bag(got.select("id", "n", "sum_cents").collect()) == bag(_plain(df).select("id", "n", "sum_cents").collect())
