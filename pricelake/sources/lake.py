@@ -85,7 +85,8 @@ def list_objects(spark: SparkSession, path: str, relative_to: str | None = None)
     """(object, file) of every object under ``path``, without reading any."""
     if not fs.exists(spark, path) or not _has_files(spark, path):
         return spark.createDataFrame([], "object string, file string")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(F.col("path").alias("file"))
+    with fs.few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(F.col("path").alias("file"))
     return files.select(_object_name(spark, "file", relative_to or _parent(path)).alias("object"), "file")
 
 
@@ -101,7 +102,8 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None, f
     if files == [] or not fs.exists(spark, path) or not _has_files(spark, path):
         return spark.createDataFrame([], "object string, line_no int, text string")
     base = relative_to if relative_to is not None else _parent(path)
-    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path if files is None else files)
+    with fs.few_listing_tasks(spark):
+        raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path if files is None else files)
     return number_lines(
         spark,
         raw.select(

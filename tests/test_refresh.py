@@ -6,7 +6,7 @@ from pricelake.plans import refresh
 from pricelake.schemas import HISTORY, SNAPSHOT, STORE
 from pricelake.sources import fs
 from pricelake.sources import store as tables
-from pricelake.sources.lake import append_lake, read_lake
+from pricelake.sources.lake import append_lake, list_objects, read_lake, read_lines
 
 RULES = [(1, "/p/1", "Processador"), (2, "/p/2", "Gabinete")]
 LONG_PRICE = "1234567890123456789012345.67"
@@ -83,3 +83,28 @@ def test_loaded_objects_are_not_read_again(spark, tmp_path):
     # A run that stopped before it noted its objects reads them again and adds what the store lacks.
     refresh.load_lake_into_store(spark, lake, store, rejects, ledger_root=str(tmp_path / "other"))
     assert sorted(r.link for r in tables.read_table_version(spark, store).collect()) == ["l1", "l2", "l3", "l9"]
+
+
+def test_first_load_reads_the_whole_lake_and_later_ones_new_objects(spark, tmp_path, monkeypatch):
+    lake, store, ledger = (str(tmp_path / n) for n in ("lake", "produtos", "lake_objects"))
+    asked = []
+    monkeypatch.setattr(refresh, "read_lines", lambda *a, files=None: asked.append(files) or read_lines(*a, files=files))
+    setting = spark.conf.get(fs.LISTING)
+    for day in ("2024-01-01", "2024-01-02"):
+        rows = spark.createDataFrame([("s", "https://shop.example/p/1", day, "10:00:00", "1.00")], "site string, link string, data string, hora string, valor string")
+        append_lake(rows.coalesce(1), lake)
+        assert refresh.load_lake_into_store(spark, lake, store, ledger_root=ledger).count() == 1
+    assert refresh.load_lake_into_store(spark, lake, store, ledger_root=ledger).count() == 0
+    assert asked[0] is None and [len(files) for files in asked[1:]] == [1, 0]
+    assert spark.conf.get(fs.LISTING) == setting
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / "lake" / f"batch-{i:03d}").mkdir(parents=True)
+        (tmp_path / "lake" / f"batch-{i:03d}" / "x.csv").write_text("a,b,c,d,e\n")
+    spark.sparkContext.setJobGroup("listing", "")
+    assert list_objects(spark, str(tmp_path / "lake")).schema.names == ["object", "file"]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
