@@ -1,11 +1,10 @@
 """Finds documents of nearly equal word sequences, by parity sketches of their shingles.
 
-A document's shingles are dealt by hash into m bands, and each band keeps
-256 parity bits: every shingle flips one. The sketches of two documents
-differ in no more bits than their sets differ in shingles. If sets may
-differ in d shingles and there are more than d bands, some band is equal in
-both, so a join on (band, bits) misses no pair. As d grows with the set, m
-is fixed for each class of sizes.
+A document's shingles are dealt by hash into m bands, and each band keeps the
+exclusive or of its shingles' hashes. If the sets of two documents may differ
+in d shingles and there are more than d bands, some band is equal in both, so
+a join on (band, hash) misses no pair. As d grows with the set, m is fixed for
+each class of sizes.
 
 The d shingles fall into bands at random and leave at least a share 1/e of
 them equal. Of many bands, the first 64 are therefore enough: all of them
@@ -27,18 +26,18 @@ from pricelake.llm.graph import components, roots
 from pricelake.llm.stage import staged
 from pricelake.llm.text import mix, runs, shingle_sets, text_bytes
 
-#: A random value for each parity bit; their exclusive or stands for the band's bits.
-BIT_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 #: 64-bit words of the parity sketch of a whole set, by which candidates are compared first.
 WORDS = 8
 SKETCH = [f"s{i}" for i in range(WORDS)]
 #: Long sets flip every bit of that sketch by chance. They are also compared by one such sketch for each of these
-#: slices of their shingles: every 8th, 64th and 512th by hash.
+#: slices of their shingles: every 8th, 64th and 512th by hash. Each is a part of the one before.
 SLICES = (8, 64, 512)
 #: Bits of the maps that tell a scan of the texts which documents are to be compared.
 MARKS = 1 << 26
 #: Bands of a set that are joined, out of however many it has.
 JOINED = 64
+#: How often a set is dealt into bands at most, while too many stay empty.
+DEALS = 8
 #: Sizes at which a new class begins.
 CLASSES = [1]
 while CLASSES[-1] < 1 << 40:
@@ -49,8 +48,9 @@ def band_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's bands, for every size class that a similar set may fall in.
 
     A pair belongs to the class of its larger set. Bands without shingles
-    are equal in many documents and are left out, unless the set has so many
-    that all equal bands of a pair might be of that kind.
+    are equal in many documents and are left out. If a set has so many of them
+    that all equal bands of a pair might be of that kind, the other set has as
+    many, and both are dealt into bands anew; the last deal keeps empty bands.
     """
     out = []
     n = len(found)
@@ -60,16 +60,24 @@ def band_keys(found: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are similar enough
         spare = 1 + most // 16
         bands = most + 1 + spare
-        band = ((found >> np.uint64(32)) * np.uint64(bands)) >> np.uint64(32)
         joined = min(bands, JOINED)
-        band = band[: np.searchsorted(band, np.uint64(joined))]
-        first = np.flatnonzero(np.diff(band, prepend=np.uint64(bands)))
-        bits = np.bitwise_xor.reduceat(BIT_VALUE[(found[: len(band)] & np.uint64(255)).astype(np.int64)], first) if len(band) else np.zeros(0, np.uint64)
-        place = band[first]
-        if joined == bands and bands - len(first) > spare:
-            empty = np.setdiff1d(np.arange(bands, dtype=np.uint64), place)
-            place, bits = np.concatenate([place, empty]), np.concatenate([bits, np.zeros(len(empty), np.uint64)])
-        out.append(mix(bits ^ mix(place + np.uint64((k + 1) << 40))))
+        dealt = found
+        for deal in range(DEALS):
+            own = dealt if joined == bands else dealt[: np.searchsorted(dealt, np.uint64(-(-(joined << 32) // bands) << 32))]
+            band = ((own >> np.uint64(32)) * np.uint64(bands)) >> np.uint64(32)
+            new = np.ones(len(band), bool)
+            np.not_equal(band[1:], band[:-1], out=new[1:])
+            first = np.flatnonzero(new)
+            enough = joined < bands or bands - len(first) <= spare
+            if len(band):
+                place, bits = band[first], np.bitwise_xor.reduceat(own, first)
+                if not enough and deal == DEALS - 1:
+                    empty = np.setdiff1d(np.arange(bands, dtype=np.uint64), place)
+                    place, bits = np.concatenate([place, empty]), np.concatenate([bits, np.zeros(len(empty), np.uint64)])
+                out.append(mix(bits ^ mix(place + np.uint64((k + 1 << 40) + (deal << 32)))))
+            if enough:
+                break
+            dealt = np.sort(mix(dealt + np.uint64(1)))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -89,8 +97,10 @@ def _sketches(n_words: int, percent: int):
                 sizes.append(len(found))
                 prints.append((found.sum(), np.bitwise_xor.reduce(mix(found + np.uint64(1)))))
                 bits.append(parity_bits(found))
-                slices += [parity_bits(found[(found >> np.uint64(20)) % np.uint64(s) == 0]) for s in SLICES]
                 keys.append(band_keys(found, percent))
+                for s in SLICES:
+                    found = found[(found >> np.uint64(20)) % np.uint64(s) == 0]
+                    slices.append(parity_bits(found))
             ends = np.cumsum([0, *map(len, keys)])
             flat = pa.array(np.concatenate(keys).view(np.int64))
             prints, bits = np.array(prints, np.uint64).view(np.int64), np.array(bits, np.int64)

@@ -47,6 +47,23 @@ def test_long_texts_at_the_least_similarity_are_linked(spark, odd_docs):
     assert {r.doc_id: r.component_id for r in found} == {i: i - 1 if i % 4 == 3 else i for i, _ in rows}
 
 
+def test_bands_are_shared_by_similar_sets_only():
+    random = np.random.default_rng(3)
+
+    def made(n):
+        return np.sort(random.integers(0, 2**64, n, np.uint64, endpoint=False))
+
+    for sizes in ([n for n in range(4, 40) for _ in range(60)], [1000] * 300):  # small sets leave many bands empty
+        keys = np.concatenate([np.unique(parity_join.band_keys(made(n), 80)) for n in sizes])
+        assert len(np.unique(keys)) == len(keys)
+    for n in [*range(4, 40), 300] * 40:
+        for percent in (50, 80):
+            found = made(n)
+            part = np.sort(random.permutation(found)[: -(-n * percent // 100)])  # as different as similar sets may be
+            if len(part) < n:
+                assert len(np.intersect1d(parity_join.band_keys(found, percent), parity_join.band_keys(part, percent)))
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizer_path, tmp_path):
     path = str(tmp_path / "files")
     token_files.write_token_files(odd_docs, path, tokenizer_path, file_tokens=500)
