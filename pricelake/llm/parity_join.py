@@ -1,4 +1,4 @@
-"""Finds documents of nearly equal word sequences, by parity sketches of their shingles.
+"""Finds documents of nearly equal word sequences, by hashes of bands of their shingles.
 
 A document's shingles are dealt by hash into m bands, and each band keeps the
 exclusive or of its shingles' hashes. If the sets of two documents may differ
